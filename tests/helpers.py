@@ -30,12 +30,14 @@ def norm(v, places: int = 6):
         return round(v, places) + 0.0
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v).hex()
+    if hasattr(v, "asDict"):
+        return tuple((k, norm(x, places)) for k, x in v.asDict().items())
     if isinstance(v, dict):
         return tuple((k, norm(x, places)) for k, x in v.items())
     if isinstance(v, (list, tuple)):
         return tuple(norm(x, places) for x in v)
     if hasattr(v, "asDict"):
-        return tuple(norm(x, places) for x in v)
+        return tuple((k, norm(x, places)) for k, x in v.asDict().items())
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
