@@ -377,3 +377,127 @@ def nearest_records(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame
 
 def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     return srch.near_duplicate_vectors(_t(spark, base_dir).record_embeddings)
+
+
+# ---- stored tables and exports ----------------------------------------------------------------------
+
+def consolidate_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Normalise metadata headers, check required columns, write CSV and read it back."""
+    from featherlens.session import work_dir
+    from featherlens.sources.csv import read_metadata_csv, write_metadata_csv
+
+    meta = _t(spark, base_dir).post_metadata
+    norm = md.normalize_columns(meta)
+    quality = md.metadata_quality(meta).first()
+    md.log.info("metadata: %d rows, %d null filenames", quality["rows"], quality["null_filenames"])
+    out = work_dir(spark, "metadata-csv")
+    write_metadata_csv(norm, out)
+    return read_metadata_csv(spark, out).select(*norm.columns)
+
+
+def write_partitioned(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write scannable images (path, subreddit, filename) by group and read them back with a fixed schema."""
+    from featherlens.session import work_dir
+    from featherlens.sources.stage_tables import read_partitioned, write_partitioned as write_by_group
+
+    out = work_dir(spark, "images-by-group")
+    write_by_group(md.image_names(_t(spark, base_dir).image_files), out)
+    return read_partitioned(spark, out, "path string, filename string, subreddit string").select(
+        "path", "subreddit", "filename")
+
+
+def write_crops(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store every kept box's crop losslessly (BGR bytes) with its size and file name; read the store back."""
+    from featherlens.plans.two_stage import CROP_TABLE_SCHEMA
+    from featherlens.session import work_dir
+
+    out = work_dir(spark, "crop-store")
+    ex.crop_store(_inputs(_t(spark, base_dir))).write.mode("overwrite").parquet(out)
+    return spark.read.schema(CROP_TABLE_SCHEMA).parquet(out).select(
+        "path", "detection_id", "crop_width", "crop_height", "crop", "crop_path")
+
+
+def export_annotation_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    from featherlens.plans.analysis import export_annotation_sample as export
+    from featherlens.session import work_dir
+
+    return export(text_stage(spark, base_dir), work_dir(spark, "annotation-sample") + "/sample")
+
+
+def split_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store record features without vectors and the vectors keyed by (path, detection_id); return the vectors."""
+    from featherlens.session import work_dir
+
+    e = _t(spark, base_dir).record_embeddings
+    out = work_dir(spark, "split-embeddings")
+    e.drop("embedding").write.mode("overwrite").parquet(out + "/features")
+    vectors = e.groupBy("path", "detection_id").agg(F.first("embedding").alias("embedding"))
+    vectors = vectors.withColumn("dim", F.size("embedding").try_cast("int"))
+    vectors = vectors.withColumn("dim", F.when(F.col("embedding").isNotNull(), F.col("dim")))
+    vectors.write.mode("overwrite").parquet(out + "/vectors")
+    return spark.read.schema("path string, detection_id int, embedding array<float>, dim int").parquet(out + "/vectors")
+
+
+def ocr_with_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
+    """OCR table joined to metadata, written by group; returns the table as computed."""
+    from featherlens.plans.ocr_metadata import OCR_TABLE_COLUMNS, ocr_with_metadata as build, report_counts
+    from featherlens.session import work_dir
+
+    t = _t(spark, base_dir)
+    table = build(t.image_files, t.ocr_tokens, t.post_metadata)
+    out = work_dir(spark, "ocr-table")
+    table.drop("_matched").write.mode("overwrite").partitionBy("subreddit").parquet(out)
+    report_counts(spark.read.parquet(out))
+    meta_cols = [c for c in table.columns if c not in OCR_TABLE_COLUMNS and c != "_matched"]
+    return table.select(*OCR_TABLE_COLUMNS, *meta_cols)
+
+
+def ocr_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    from featherlens.plans.ocr_metadata import ocr_with_metadata as build
+
+    t = _t(spark, base_dir)
+    return rp.ocr_audit(build(t.image_files, t.ocr_tokens, t.post_metadata))
+
+
+def two_stage_run(spark: SparkSession, base_dir: str, skip_stage_a: bool = False, skip_stage_b: bool = False,
+                  repartition: int = 16, stage_root: str | None = None) -> DataFrame:
+    from featherlens.plans.two_stage import StagePaths, two_stage_run as run
+    from featherlens.session import work_dir
+
+    root = stage_root or work_dir(spark, "two-stage")
+    paths = StagePaths(vision=root + "/stage_a", crops=root + "/crops", text=root + "/stage_b")
+    t = _t(spark, base_dir)
+    return run(_inputs(t), t.ocr_tokens, t.record_embeddings, paths, skip_stage_a, skip_stage_b, repartition)
+
+
+def upsert_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the text-stage records into the stored final table built from the stored payloads."""
+    from featherlens.operators.merge import distinct_records, upsert_by_path
+    from featherlens.session import work_dir
+
+    cols = ["path", "detection_id", "label", "status"]
+    out = work_dir(spark, "upsert")
+    existing = distinct_records(stage_b_records(spark, base_dir))
+    existing.write.mode("overwrite").parquet(out + "/v0")
+    stored = spark.read.parquet(out + "/v0").select(*cols)
+    new = text_stage(spark, base_dir).select(*cols)
+    merged = upsert_by_path(stored, new)
+    merged.write.mode("overwrite").parquet(out + "/v1")
+    return spark.read.parquet(out + "/v1").select(*cols, "source")
+
+
+def pca_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    from featherlens.operators.projection import pca_embeddings as project
+
+    return project(_t(spark, base_dir).record_embeddings)
+
+
+def flatten_layout(spark: SparkSession, base_dir: str, root: str = "/data/images_flat") -> DataFrame:
+    from featherlens.operators.layout import flatten_manifest
+
+    return flatten_manifest(_t(spark, base_dir).image_files, root).select("path", "subreddit", "dest_path", "collides")
+
+
+def scannable_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scannable image paths with group and file name."""
+    return md.image_names(_t(spark, base_dir).image_files)

@@ -43,7 +43,7 @@ def attempt_log(runs: DataFrame) -> DataFrame:
         "log",
         F.element_at("log", -1).alias("final"),
         F.when(F.size("log") >= 2, F.element_at("log", -2)).alias("previous"),
-        F.filter("log", lambda a: a["attempt"] == 1)[0].alias("first"),
+        F.get(F.filter("log", lambda a: a["attempt"] == 1), 0).alias("first"),
         F.when(F.size(errors) > 0,
                F.array_join(F.transform(errors, lambda a: a["error_text"]), RETRY_ERROR_SEPARATOR)).alias("yolo_error"),
     )
