@@ -16,7 +16,9 @@ from featherlens.functions.boxes import box_label, clamped_window, truncated_box
 
 DEFAULT_THRESHOLD = 0.25
 
-_ATTEMPT_FIELDS = ("attempt", "device", "outcome", "model_name", "run_at", "error_text", "image_width",
+# Attempt fields in sort order: attempt number first, then log time, so that among rows logged for the
+# same attempt the latest one counts as that attempt's outcome.
+_ATTEMPT_FIELDS = ("attempt", "run_at", "device", "outcome", "model_name", "error_text", "image_width",
                    "image_height")
 
 # Status values of a record, by the outcome of the detector attempt that produced it.
@@ -33,17 +35,21 @@ RETRY_ERROR_SEPARATOR = "; cpu_retry="
 def attempt_log(runs: DataFrame) -> DataFrame:
     """One row per path with its distinct attempts sorted by attempt number (`log`).
 
-    Rows logged twice are identical, so the set removes them. Adds `final` (last attempt), `previous`
-    (the one before it), `first` (attempt number 1, if logged) and `yolo_error`.
+    Rows logged twice are identical, so the set removes them. Adds `final` (the highest attempt; the
+    latest logged row if that attempt was logged differently twice), `previous` (the last row of a lower
+    attempt), `first` (attempt number 1, if logged) and `yolo_error`.
     """
     log = runs.groupBy("path").agg(F.array_sort(F.collect_set(F.struct(*_ATTEMPT_FIELDS))).alias("log"))
     errors = F.filter("log", lambda a: a["error_text"].isNotNull())
+    final = F.element_at("log", -1)
+    earlier = F.filter("log", lambda a: a["attempt"] < final["attempt"])
+    firsts = F.filter("log", lambda a: a["attempt"] == 1)
     return log.select(
         "path",
         "log",
-        F.element_at("log", -1).alias("final"),
-        F.when(F.size("log") >= 2, F.element_at("log", -2)).alias("previous"),
-        F.get(F.filter("log", lambda a: a["attempt"] == 1), 0).alias("first"),
+        final.alias("final"),
+        F.when(F.size(earlier) > 0, F.element_at(earlier, -1)).alias("previous"),
+        F.when(F.size(firsts) > 0, F.element_at(firsts, -1)).alias("first"),
         F.when(F.size(errors) > 0,
                F.array_join(F.transform(errors, lambda a: a["error_text"]), RETRY_ERROR_SEPARATOR)).alias("yolo_error"),
     )
@@ -183,8 +189,9 @@ def detect_objects_from_log(runs: DataFrame, raw: DataFrame, threshold: float =
 
 def normalize_boxes(raw: DataFrame, runs: DataFrame) -> DataFrame:
     """Every raw box as an integer box, a label and the crop window clamped to the logged image size."""
-    sizes = runs.groupBy("path", "attempt").agg(
-        F.max("image_width").alias("_w"), F.max("image_height").alias("_h"))
+    latest = F.max(F.struct(*_ATTEMPT_FIELDS[1:]))  # the attempt's latest logged row
+    sizes = runs.groupBy("path", "attempt").agg(latest.alias("_r")).select(
+        "path", "attempt", F.col("_r.image_width").alias("_w"), F.col("_r.image_height").alias("_h"))
     j = raw.join(sizes, ["path", "attempt"], "left")
     bbox = truncated_box()
     return j.select(

@@ -11,7 +11,8 @@ from featherlens.functions.emotions import dominant_emotion
 def first_faces(faces: DataFrame) -> DataFrame:
     """Per (path, det_index): the score map of face 0 and whether the model raised on that crop."""
     return faces.groupBy("path", "det_index").agg(
-        F.first(F.when(F.col("face_index") == 0, F.col("emotions")), ignorenulls=True).alias("emotions"),
+        F.min_by(F.when(F.col("face_index") == 0, F.col("emotions")),
+                 F.when(F.col("face_index") == 0, F.to_json("emotions"))).alias("emotions"),
         F.max(F.col("error").isNotNull()).alias("_err"),
     ).select("path", "det_index", "emotions", F.when(F.col("_err"), F.lit(True)).alias("fer_error"))
 

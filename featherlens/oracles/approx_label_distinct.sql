@@ -1,6 +1,7 @@
 WITH runs AS (SELECT DISTINCT * FROM detector_runs),
 fa AS (SELECT path, max(attempt) AS attempt FROM runs GROUP BY path),
-fin AS (SELECT r.* FROM runs r JOIN fa USING (path, attempt)),
+fin AS (SELECT * FROM runs QUALIFY row_number() OVER (PARTITION BY path ORDER BY attempt DESC, run_at DESC, device DESC,
+        outcome DESC, model_name DESC, error_text DESC, image_width DESC, image_height DESC) = 1),
 kept AS (
   SELECT d.path, d.det_index,
          (row_number() OVER (PARTITION BY d.path ORDER BY d.det_index) - 1)::INT AS detection_id,

@@ -1,4 +1,6 @@
-WITH sizes AS (SELECT DISTINCT path, attempt, image_width AS w, image_height AS h FROM detector_runs),
+WITH sizes AS (SELECT path, attempt, image_width AS w, image_height AS h FROM detector_runs
+               QUALIFY row_number() OVER (PARTITION BY path, attempt ORDER BY run_at DESC, device DESC, outcome DESC,
+                       model_name DESC, error_text DESC, image_width DESC, image_height DESC) = 1),
 b AS (SELECT d.path, d.attempt, d.det_index, coalesce(d.name, CAST(d.class_id AS VARCHAR)) AS label,
              d.confidence AS conf, trunc(d.xmin)::INT AS x1, trunc(d.ymin)::INT AS y1,
              trunc(d.xmax)::INT AS x2, trunc(d.ymax)::INT AS y2, s.w, s.h

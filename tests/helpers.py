@@ -31,13 +31,12 @@ def norm(v, places: int = 6):
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v).hex()
     if hasattr(v, "asDict"):
-        return tuple((k, norm(x, places)) for k, x in v.asDict().items())
+        v = v.asDict()
     if isinstance(v, dict):
-        return tuple((k, norm(x, places)) for k, x in v.items())
+        # PySpark does not keep a map's stored order when it builds a dict; compare maps as sets of items.
+        return tuple(sorted(((k, norm(x, places)) for k, x in v.items()), key=repr))
     if isinstance(v, (list, tuple)):
         return tuple(norm(x, places) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple((k, norm(x, places)) for k, x in v.asDict().items())
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -66,4 +65,4 @@ def rows_of_duckdb(con, sql, columns):
 def assert_same_rows(spark_rows, duck_rows):
     assert len(spark_rows) == len(duck_rows), f"{len(spark_rows)} spark rows vs {len(duck_rows)} duckdb rows"
     for a, b in zip(spark_rows, duck_rows):
-        assert a == b, f"\nspark : {a}\nduckdb: {b}"
+        assert a == b, f"\nspark : {str(a)[:600]}\nduckdb: {str(b)[:600]}"

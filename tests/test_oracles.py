@@ -12,7 +12,7 @@ JOB_NAMES = {"local_path": "local_path_job", "crop_regions": "crop_regions_job"}
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_matches_sql(spark, sf001, name, scale):
     import os
 
