@@ -217,9 +217,8 @@ def vision_stage(spark: SparkSession, base_dir: str) -> DataFrame:
 def text_stage(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     inputs = _inputs(t)
-    crops = ex.crop_store(inputs, keep_pixels=False)
-    vision = ex.vision_records(inputs, crops)
-    return ex.text_stage(vision, crops, t.ocr_tokens, t.record_embeddings)
+    vision = ex.vision_from_measured(ex.measured_records(inputs), t.face_scores)
+    return ex.text_from_vision(vision, t.ocr_tokens, t.record_embeddings)
 
 
 def embedding_text(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -412,7 +411,7 @@ def write_crops(spark: SparkSession, base_dir: str) -> DataFrame:
     from featherlens.session import work_dir
 
     out = work_dir(spark, "crop-store")
-    ex.crop_store(_inputs(_t(spark, base_dir))).write.mode("overwrite").parquet(out)
+    ex.crop_store(ex.measured_records(_inputs(_t(spark, base_dir)), keep_pixels=True)).write.mode("overwrite").parquet(out)
     return spark.read.schema(CROP_TABLE_SCHEMA).parquet(out).select(
         "path", "detection_id", "crop_width", "crop_height", "crop", "crop_path")
 

@@ -103,9 +103,13 @@ def kept_boxes(log: DataFrame, raw: DataFrame, threshold: float = DEFAULT_THRESH
     """
     chosen = _chosen(use)
     ok = log.filter(chosen["outcome"] == "ok").select("path", chosen["attempt"].alias("_attempt"))
+    # The attempt match is written as a difference so that Catalyst keeps it as a residual condition
+    # instead of a second join key: the join then shuffles on path alone, the log side (already grouped
+    # by path) is not shuffled again, and the numbering window below needs no exchange of its own.
     boxes = (
-        raw.join(ok, "path")
-        .filter((F.col("attempt") == F.col("_attempt")) & (F.col("confidence") >= F.lit(threshold)))
+        raw.filter(F.col("confidence") >= F.lit(threshold))
+        .join(ok, (raw["path"] == ok["path"]) & ((raw["attempt"] - ok["_attempt"]) == 0))
+        .drop(ok["path"])
     )
     order = Window.partitionBy("path").orderBy("det_index")
     return boxes.select(

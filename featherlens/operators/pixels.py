@@ -21,7 +21,7 @@ DECODED_SCHEMA = "path string, height int, width int, pixels binary, decode_erro
 COLOR_FIELDS = ("r_mean", "g_mean", "b_mean", "r_std", "g_std", "b_std", "h_mean", "s_mean", "v_mean")
 
 CROP_SCHEMA = (
-    "path string, detection_id int, det_index int, image_width int, image_height int, has_crop boolean, "
+    "path string, detection_id int, det_index int, bbox array<int>, image_width int, image_height int, has_crop boolean, "
     "crop_box array<int>, crop_width int, crop_height int, crop binary, "
     + ", ".join(f"{c} double" for c in COLOR_FIELDS)
 )
@@ -93,30 +93,37 @@ def _clamp(bbox, width: int, height: int):
     return [cx1, cy1, cx2, cy2]
 
 
-def _crop_batches(keep_pixels: bool):
+_CROP_COLUMNS = ("image_width", "image_height", "has_crop", "crop_box", "crop_width", "crop_height", "crop",
+                 *COLOR_FIELDS)
+
+
+def _crop_batches(keep_pixels: bool, carry: tuple[str, ...]):
     def crop_batches(batches):
         for pdf in batches:
-            out = {k: [] for k in ("path", "detection_id", "det_index", "image_width", "image_height", "has_crop",
-                                   "crop_box", "crop_width", "crop_height", "crop", *COLOR_FIELDS)}
+            out = {k: [] for k in ("path", "detection_id", "det_index", "bbox", *carry, *_CROP_COLUMNS)}
             for path, content, boxes in zip(pdf["path"], pdf["content"], pdf["boxes"]):
-                decoded = decode_png(bytes(content) if content is not None else None)
+                decoded = None
+                if any(box["bbox"] is not None for box in boxes):
+                    decoded = decode_png(bytes(content) if content is not None else None)
                 if decoded is not None:
                     height, width, data = decoded
                     image = np.frombuffer(data, dtype=np.uint8).reshape(height, width, 3)
                 for box in boxes:
-                    window = _clamp(box["bbox"], width, height) if decoded is not None else None
                     out["path"].append(path)
-                    out["detection_id"].append(box["detection_id"])
-                    out["det_index"].append(box["det_index"])
+                    for c in ("detection_id", "det_index", "bbox", *carry):
+                        out[c].append(box[c])
+                    if box["bbox"] is None:
+                        # A record without a box (no detection) has no crop to speak of.
+                        for c in _CROP_COLUMNS:
+                            out[c].append(None)
+                        continue
+                    window = _clamp(box["bbox"], width, height) if decoded is not None else None
                     out["image_width"].append(width if decoded is not None else None)
                     out["image_height"].append(height if decoded is not None else None)
                     out["has_crop"].append(window is not None)
                     out["crop_box"].append(window)
                     if window is None:
-                        out["crop_width"].append(None)
-                        out["crop_height"].append(None)
-                        out["crop"].append(None)
-                        for c in COLOR_FIELDS:
+                        for c in ("crop_width", "crop_height", "crop", *COLOR_FIELDS):
                             out[c].append(None)
                         continue
                     x1, y1, x2, y2 = window
@@ -126,33 +133,32 @@ def _crop_batches(keep_pixels: bool):
                     out["crop"].append(np.ascontiguousarray(crop).tobytes() if keep_pixels else None)
                     for c, val in color_stats(crop).items():
                         out[c].append(val)
-            frame = pd.DataFrame({
-                "path": pd.Series(out["path"], dtype=object),
-                "detection_id": pd.array(out["detection_id"], dtype="Int32"),
-                "det_index": pd.array(out["det_index"], dtype="Int32"),
-                "image_width": pd.array(out["image_width"], dtype="Int32"),
-                "image_height": pd.array(out["image_height"], dtype="Int32"),
-                "has_crop": pd.Series(out["has_crop"], dtype=bool),
-                "crop_box": pd.Series(out["crop_box"], dtype=object),
-                "crop_width": pd.array(out["crop_width"], dtype="Int32"),
-                "crop_height": pd.array(out["crop_height"], dtype="Int32"),
-                "crop": pd.Series(out["crop"], dtype=object),
-                **{c: pd.Series(out[c], dtype="float64") for c in COLOR_FIELDS},
-            })
-            yield frame
+            frame = {c: pd.Series(v, dtype=object) for c, v in out.items()}
+            for c in ("detection_id", "det_index", "image_width", "image_height", "crop_width", "crop_height"):
+                frame[c] = pd.array(out[c], dtype="Int32")
+            for c in COLOR_FIELDS:
+                frame[c] = pd.Series(out[c], dtype="float64")
+            yield pd.DataFrame(frame)
 
     return crop_batches
 
 
-def crop_regions(images: DataFrame, boxes: DataFrame, keep_pixels: bool = True) -> DataFrame:
+def crop_regions(images: DataFrame, boxes: DataFrame, keep_pixels: bool = True,
+                 carry: tuple[str, ...] = ()) -> DataFrame:
     """Cut every box of `boxes` (path, detection_id, det_index, bbox) out of its image and measure its colour.
 
-    One row per box whose image is in `images` (path, content). The window is the box clamped to
-    [0, width) x [0, height); an empty window or an undecodable image gives no crop (has_crop false,
-    null pixels and statistics). Crop pixels are row-major BGR, 3 bytes each.
+    One row per row of `boxes` whose image is in `images` (path, content); `carry` columns of `boxes` pass
+    through unchanged. The window is the box clamped to [0, width) x [0, height); an empty window or an
+    undecodable image gives no crop (has_crop false, null pixels and statistics), and a row without a
+    box gets null crop columns. Crop pixels are row-major BGR, 3 bytes each. The rows of one image travel
+    together as one small array, so each image is decoded once.
     """
+    types = dict((f.name, f.dataType.simpleString()) for f in boxes.schema.fields)
+    carry = tuple(c for c in carry if c not in ("path", "detection_id", "det_index", "bbox"))
+    schema = ", ".join(["path string", "detection_id int", "det_index int", "bbox array<int>"]
+                       + [f"`{c}` {types[c]}" for c in carry]) + ", " + CROP_SCHEMA.split("bbox array<int>, ", 1)[1]
     per_image = boxes.groupBy("path").agg(
-        F.collect_list(F.struct("detection_id", "det_index", "bbox")).alias("boxes"))
+        F.collect_list(F.struct("detection_id", "det_index", "bbox", *carry)).alias("boxes"))
     ship_package(images.sparkSession)
     joined = images.select("path", "content").join(per_image, "path")
-    return joined.mapInPandas(_crop_batches(keep_pixels), CROP_SCHEMA)
+    return joined.mapInPandas(_crop_batches(keep_pixels, tuple(carry)), schema)

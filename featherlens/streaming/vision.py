@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from featherlens.functions.paths import is_image_path
-from featherlens.plans.extraction import VISION_COLUMNS, VisionInputs, crop_store, vision_records
+from featherlens.plans.extraction import VISION_COLUMNS, VisionInputs, measured_records, vision_from_measured
 
 VISION_SCHEMA = (
     "path string, filename string, detection_id int, label string, conf double, bbox array<int>, "
@@ -33,7 +33,7 @@ def start_incremental_vision(files: DataFrame, runs: DataFrame, raw: DataFrame,
         batch = batch.persist()
         try:
             inputs = VisionInputs(batch, runs, raw, faces)
-            records = vision_records(inputs, crop_store(inputs, keep_pixels=False)).select(*VISION_COLUMNS)
+            records = vision_from_measured(measured_records(inputs), faces).select(*VISION_COLUMNS)
             (records.write.mode("overwrite").partitionBy("subreddit")
              .parquet(f"{output_path.rstrip('/')}/batch_id={batch_id}"))
         finally:
