@@ -210,29 +210,41 @@ def ocr_token_confidence(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- extraction stages ------------------------------------------------------------------------------
 
-def vision_stage(spark: SparkSession, base_dir: str) -> DataFrame:
+def vision_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stage A records as one lazy plan (nothing stored)."""
     return ex.vision_stage(_inputs(_t(spark, base_dir)))
 
 
-def text_stage(spark: SparkSession, base_dir: str) -> DataFrame:
+def text_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stage B records as one lazy plan over Stage A (nothing stored)."""
     t = _t(spark, base_dir)
-    inputs = _inputs(t)
-    vision = ex.vision_from_measured(ex.measured_records(inputs), t.face_scores)
+    vision = ex.vision_from_measured(ex.measured_records(_inputs(t)), t.face_scores)
     return ex.text_from_vision(vision, t.ocr_tokens, t.record_embeddings)
 
 
+def vision_stage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stage A as a job: store the crop store and the vision table by group, return the stored table."""
+    return two_stage_run(spark, base_dir, skip_stage_b=True)
+
+
+def text_stage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stage B as a job: store Stage A, read it back, store the text table by group, return it."""
+    return two_stage_run(spark, base_dir)
+
+
 def embedding_text(spark: SparkSession, base_dir: str) -> DataFrame:
-    return text_stage(spark, base_dir).select("path", "detection_id", "embedding_text")
+    return text_records(spark, base_dir).select("path", "detection_id", "embedding_text")
 
 
-def single_pass_features(spark: SparkSession, base_dir: str) -> DataFrame:
+def single_pass_features(spark: SparkSession, base_dir: str, metadata_csv: str | None = None) -> DataFrame:
+    """Vision and text features in one job. The metadata path is accepted for compatibility and not read."""
     t = _t(spark, base_dir)
     return ex.single_pass_features(_inputs(t), t.ocr_tokens, t.record_embeddings)
 
 
 def filter_detections(spark: SparkSession, base_dir: str) -> DataFrame:
     from featherlens.functions.text import has_text
-    records = text_stage(spark, base_dir)
+    records = text_records(spark, base_dir)
     crop = F.coalesce(F.col("has_crop"), F.lit(False))
     modes = {
         "detected": F.col("detection_id") >= 0,
@@ -246,15 +258,15 @@ def filter_detections(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def group_feature_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rp.group_feature_profile(vision_stage(spark, base_dir))
+    return rp.group_feature_profile(vision_records(spark, base_dir))
 
 
 def emotion_by_group(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rp.emotion_by_group(vision_stage(spark, base_dir))
+    return rp.emotion_by_group(vision_records(spark, base_dir))
 
 
 def color_profile_by_label(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rp.color_profile_by_label(vision_stage(spark, base_dir))
+    return rp.color_profile_by_label(vision_records(spark, base_dir))
 
 
 # ---- stored payloads and reports -------------------------------------------------------------------
@@ -279,7 +291,12 @@ def records_json(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stage_json_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rec.stage_json_audit(_t(spark, base_dir).stage_dumps)
+    """Per-stage payload audit; unreadable payload rows are written to a quarantine table with their path."""
+    from featherlens.session import work_dir
+
+    stored = _t(spark, base_dir).stage_dumps
+    rec.unreadable_payloads(stored).write.mode("overwrite").parquet(work_dir(spark, "quarantine"))
+    return rec.stage_json_audit(stored)
 
 
 def status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -317,7 +334,7 @@ def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def stage_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     images = md.image_names(t.image_files)
-    text = text_stage(spark, base_dir)
+    text = text_records(spark, base_dir)
     vision = text.select(*ex.VISION_COLUMNS)
     return rp.stage_funnel(images, vision, text, text)
 
@@ -380,12 +397,19 @@ def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- stored tables and exports ----------------------------------------------------------------------
 
-def consolidate_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
+def _metadata(spark: SparkSession, base_dir: str, metadata_csv: str | None) -> DataFrame:
+    """The post metadata: from a CSV file when given, else from the corpus table."""
+    from featherlens.sources.csv import read_metadata_csv
+
+    return read_metadata_csv(spark, metadata_csv) if metadata_csv else _t(spark, base_dir).post_metadata
+
+
+def consolidate_metadata(spark: SparkSession, base_dir: str, metadata_csv: str | None = None) -> DataFrame:
     """Normalise metadata headers, check required columns, write CSV and read it back."""
     from featherlens.session import work_dir
     from featherlens.sources.csv import read_metadata_csv, write_metadata_csv
 
-    meta = _t(spark, base_dir).post_metadata
+    meta = _metadata(spark, base_dir, metadata_csv)
     norm = md.normalize_columns(meta)
     quality = md.metadata_quality(meta).first()
     md.log.info("metadata: %d rows, %d null filenames", quality["rows"], quality["null_filenames"])
@@ -420,7 +444,7 @@ def export_annotation_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     from featherlens.plans.analysis import export_annotation_sample as export
     from featherlens.session import work_dir
 
-    return export(text_stage(spark, base_dir), work_dir(spark, "annotation-sample") + "/sample")
+    return export(text_records(spark, base_dir), work_dir(spark, "annotation-sample") + "/sample")
 
 
 def split_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -437,13 +461,13 @@ def split_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema("path string, detection_id int, embedding array<float>, dim int").parquet(out + "/vectors")
 
 
-def ocr_with_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
+def ocr_with_metadata(spark: SparkSession, base_dir: str, metadata_csv: str | None = None) -> DataFrame:
     """OCR table joined to metadata, written by group; returns the table as computed."""
     from featherlens.plans.ocr_metadata import OCR_TABLE_COLUMNS, ocr_with_metadata as build, report_counts
     from featherlens.session import work_dir
 
     t = _t(spark, base_dir)
-    table = build(t.image_files, t.ocr_tokens, t.post_metadata)
+    table = build(t.image_files, t.ocr_tokens, _metadata(spark, base_dir, metadata_csv))
     out = work_dir(spark, "ocr-table")
     table.drop("_matched").write.mode("overwrite").partitionBy("subreddit").parquet(out)
     report_counts(spark.read.parquet(out))
@@ -479,7 +503,7 @@ def upsert_features(spark: SparkSession, base_dir: str) -> DataFrame:
     existing = distinct_records(stage_b_records(spark, base_dir))
     existing.write.mode("overwrite").parquet(out + "/v0")
     stored = spark.read.parquet(out + "/v0").select(*cols)
-    new = text_stage(spark, base_dir).select(*cols)
+    new = text_records(spark, base_dir).select(*cols)
     merged = upsert_by_path(stored, new)
     merged.write.mode("overwrite").parquet(out + "/v1")
     return spark.read.parquet(out + "/v1").select(*cols, "source")

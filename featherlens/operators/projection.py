@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featherlens.operators.search import unique_records
+from featherlens.session import checkpoint_root
 
 MIN_ROWS = 10
 MAX_COMPONENTS = 50
@@ -25,9 +26,11 @@ def pca_embeddings(records: DataFrame, dim: int = 384, max_components: int = MAX
     Empty with fewer than `min_rows` rows; otherwise c = min(max_components, rows, dim) components,
     each fixed up to sign.
     """
-    uniq = unique_records(records, dim, column)
-    n = uniq.count()
     spark = records.sparkSession
+    checkpoint_root(spark)
+    # The vectors are read by several passes (count, mean, covariance, projection): store them once.
+    uniq = unique_records(records, dim, column).checkpoint()
+    n = uniq.count()
     if n < min_rows:
         return spark.createDataFrame([], "path string, detection_id int, projection array<double>")
     c = min(max_components, n, dim)
