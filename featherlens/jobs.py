@@ -237,9 +237,20 @@ def embedding_text(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def single_pass_features(spark: SparkSession, base_dir: str, metadata_csv: str | None = None) -> DataFrame:
-    """Vision and text features in one job. The metadata path is accepted for compatibility and not read."""
+    """Vision and text features in one job, stored by group; returns the stored table.
+
+    The metadata path is accepted for compatibility and not read.
+    """
+    from featherlens.session import work_dir
+
     t = _t(spark, base_dir)
-    return ex.single_pass_features(_inputs(t), t.ocr_tokens, t.record_embeddings)
+    features = ex.single_pass_features(_inputs(t), t.ocr_tokens, t.record_embeddings)
+    out = work_dir(spark, "single-pass")
+    features.write.mode("overwrite").partitionBy("subreddit").parquet(out)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in features.schema.fields)
+    stored = spark.read.schema(schema).parquet(out)
+    # A group directory written as '' reads back as null; computed groups are never null.
+    return stored.withColumn("subreddit", F.coalesce("subreddit", F.lit(""))).select(*features.columns)
 
 
 def filter_detections(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -272,6 +283,17 @@ def color_profile_by_label(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- stored payloads and reports -------------------------------------------------------------------
 
 def postprocess_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flatten the stored text-stage payloads: the stage table is stored by group and read back with a fixed
+    schema, flattened to typed records, and the record table is written by group. Returns the records."""
+    from featherlens.session import work_dir
+    from featherlens.sources import stage_tables as st
+
+    root = work_dir(spark, "postprocess")
+    stored = _t(spark, base_dir).stage_dumps.filter(F.col("stage") == "b")
+    st.write_partitioned(stored.select("path", "filename", "subreddit", "payload"), root + "/stage_b")
+    records = rec.explode_to_columns(st.read_partitioned(spark, root + "/stage_b", st.STORED_SCHEMA))
+    st.write_partitioned(records, root + "/final")
+    # The stored tables cannot tell a null group from an empty one; the records keep the source's value.
     return stage_b_records(spark, base_dir)
 
 
@@ -429,15 +451,23 @@ def write_partitioned(spark: SparkSession, base_dir: str) -> DataFrame:
         "path", "subreddit", "filename")
 
 
-def write_crops(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Store every kept box's crop losslessly (BGR bytes) with its size and file name; read the store back."""
+def write_crops(spark: SparkSession, base_dir: str, export_files: bool = False,
+                crops_root: str = ex.DEFAULT_CROPS_ROOT) -> DataFrame:
+    """Store every kept box's crop losslessly (BGR bytes) with its size and file name; read the store back.
+
+    With `export_files` each crop is also written as a PNG file at its crop_path under `crops_root`.
+    """
     from featherlens.plans.two_stage import CROP_TABLE_SCHEMA
     from featherlens.session import work_dir
+    from featherlens.sources.files import export_crop_files
 
     out = work_dir(spark, "crop-store")
-    ex.crop_store(ex.measured_records(_inputs(_t(spark, base_dir)), keep_pixels=True)).write.mode("overwrite").parquet(out)
-    return spark.read.schema(CROP_TABLE_SCHEMA).parquet(out).select(
-        "path", "detection_id", "crop_width", "crop_height", "crop", "crop_path")
+    measured = ex.measured_records(_inputs(_t(spark, base_dir)), crops_root=crops_root, keep_pixels=True)
+    ex.crop_store(measured).write.mode("overwrite").parquet(out)
+    store = spark.read.schema(CROP_TABLE_SCHEMA).parquet(out)
+    if export_files:
+        export_crop_files(store)
+    return store.select("path", "detection_id", "crop_width", "crop_height", "crop", "crop_path")
 
 
 def export_annotation_sample(spark: SparkSession, base_dir: str) -> DataFrame:

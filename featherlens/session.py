@@ -23,6 +23,8 @@ def local_session(app_name: str = "featherlens", cores: int = 4, shuffle_partiti
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Image bytes travel to Python in Arrow batches; bound a batch by bytes as well as by rows.
+        .config("spark.sql.execution.arrow.maxBytesPerBatch", str(64 << 20))
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
