@@ -10,15 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featherlens.functions.paths import (
-    group_dir,
-    image_filename,
-    is_image_path,
-    local_path,
-    normalize_group_name as normalize_group_name_expr,
-    crop_path as crop_path_expr,
-    sub_dirs,
-)
+from featherlens.functions.paths import crop_path as crop_path_expr
+from featherlens.functions.paths import group_dir, image_filename, is_image_path, local_path, sub_dirs
+from featherlens.functions.paths import normalize_group_name as normalize_group_name_expr
+from featherlens.functions.text import has_text
 from featherlens.operators import detections as det
 from featherlens.operators import faces as fc
 from featherlens.operators import metadata as md
@@ -27,8 +22,22 @@ from featherlens.operators import records as rec
 from featherlens.operators import reports as rp
 from featherlens.operators import sampling as smp
 from featherlens.operators import search as srch
-from featherlens.operators.pixels import COLOR_FIELDS, crop_regions, decode_images as decode_images_op
+from featherlens.operators.files import duplicate_files
+from featherlens.operators.layout import flatten_manifest
+from featherlens.operators.merge import distinct_records, upsert_by_path
+from featherlens.operators.pixels import COLOR_FIELDS, crop_regions
+from featherlens.operators.pixels import decode_images as decode_images_op
+from featherlens.operators.projection import pca_embeddings as project_embeddings
 from featherlens.plans import extraction as ex
+from featherlens.plans.analysis import export_annotation_sample as export_sample
+from featherlens.plans.ocr_metadata import OCR_TABLE_COLUMNS, report_counts
+from featherlens.plans.ocr_metadata import ocr_with_metadata as build_ocr_table
+from featherlens.plans.two_stage import CROP_TABLE_SCHEMA, StagePaths
+from featherlens.plans.two_stage import two_stage_run as run_two_stage
+from featherlens.session import work_dir
+from featherlens.sources import stage_tables as st
+from featherlens.sources.csv import read_metadata_csv, write_metadata_csv
+from featherlens.sources.files import export_crop_files
 from featherlens.tables import CorpusTables
 
 
@@ -103,7 +112,6 @@ def decode_images(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def duplicate_images(spark: SparkSession, base_dir: str) -> DataFrame:
-    from featherlens.operators.files import duplicate_files
     return duplicate_files(_t(spark, base_dir).image_files)
 
 
@@ -241,7 +249,6 @@ def single_pass_features(spark: SparkSession, base_dir: str, metadata_csv: str |
 
     The metadata path is accepted for compatibility and not read.
     """
-    from featherlens.session import work_dir
 
     t = _t(spark, base_dir)
     features = ex.single_pass_features(_inputs(t), t.ocr_tokens, t.record_embeddings)
@@ -254,7 +261,6 @@ def single_pass_features(spark: SparkSession, base_dir: str, metadata_csv: str |
 
 
 def filter_detections(spark: SparkSession, base_dir: str) -> DataFrame:
-    from featherlens.functions.text import has_text
     records = text_records(spark, base_dir)
     crop = F.coalesce(F.col("has_crop"), F.lit(False))
     modes = {
@@ -285,8 +291,6 @@ def color_profile_by_label(spark: SparkSession, base_dir: str) -> DataFrame:
 def postprocess_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flatten the stored text-stage payloads: the stage table is stored by group and read back with a fixed
     schema, flattened to typed records, and the record table is written by group. Returns the records."""
-    from featherlens.session import work_dir
-    from featherlens.sources import stage_tables as st
 
     root = work_dir(spark, "postprocess")
     stored = _t(spark, base_dir).stage_dumps.filter(F.col("stage") == "b")
@@ -314,7 +318,6 @@ def records_json(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stage_json_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-stage payload audit; unreadable payload rows are written to a quarantine table with their path."""
-    from featherlens.session import work_dir
 
     stored = _t(spark, base_dir).stage_dumps
     rec.unreadable_payloads(stored).write.mode("overwrite").parquet(work_dir(spark, "quarantine"))
@@ -421,15 +424,12 @@ def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _metadata(spark: SparkSession, base_dir: str, metadata_csv: str | None) -> DataFrame:
     """The post metadata: from a CSV file when given, else from the corpus table."""
-    from featherlens.sources.csv import read_metadata_csv
 
     return read_metadata_csv(spark, metadata_csv) if metadata_csv else _t(spark, base_dir).post_metadata
 
 
 def consolidate_metadata(spark: SparkSession, base_dir: str, metadata_csv: str | None = None) -> DataFrame:
     """Normalise metadata headers, check required columns, write CSV and read it back."""
-    from featherlens.session import work_dir
-    from featherlens.sources.csv import read_metadata_csv, write_metadata_csv
 
     meta = _metadata(spark, base_dir, metadata_csv)
     norm = md.normalize_columns(meta)
@@ -442,12 +442,10 @@ def consolidate_metadata(spark: SparkSession, base_dir: str, metadata_csv: str |
 
 def write_partitioned(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write scannable images (path, subreddit, filename) by group and read them back with a fixed schema."""
-    from featherlens.session import work_dir
-    from featherlens.sources.stage_tables import read_partitioned, write_partitioned as write_by_group
 
     out = work_dir(spark, "images-by-group")
-    write_by_group(md.image_names(_t(spark, base_dir).image_files), out)
-    return read_partitioned(spark, out, "path string, filename string, subreddit string").select(
+    st.write_partitioned(md.image_names(_t(spark, base_dir).image_files), out)
+    return st.read_partitioned(spark, out, "path string, filename string, subreddit string").select(
         "path", "subreddit", "filename")
 
 
@@ -457,9 +455,6 @@ def write_crops(spark: SparkSession, base_dir: str, export_files: bool = False,
 
     With `export_files` each crop is also written as a PNG file at its crop_path under `crops_root`.
     """
-    from featherlens.plans.two_stage import CROP_TABLE_SCHEMA
-    from featherlens.session import work_dir
-    from featherlens.sources.files import export_crop_files
 
     out = work_dir(spark, "crop-store")
     measured = ex.measured_records(_inputs(_t(spark, base_dir)), crops_root=crops_root, keep_pixels=True)
@@ -471,15 +466,12 @@ def write_crops(spark: SparkSession, base_dir: str, export_files: bool = False,
 
 
 def export_annotation_sample(spark: SparkSession, base_dir: str) -> DataFrame:
-    from featherlens.plans.analysis import export_annotation_sample as export
-    from featherlens.session import work_dir
 
-    return export(text_records(spark, base_dir), work_dir(spark, "annotation-sample") + "/sample")
+    return export_sample(text_records(spark, base_dir), work_dir(spark, "annotation-sample") + "/sample")
 
 
 def split_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store record features without vectors and the vectors keyed by (path, detection_id); return the vectors."""
-    from featherlens.session import work_dir
 
     e = _t(spark, base_dir).record_embeddings
     out = work_dir(spark, "split-embeddings")
@@ -493,11 +485,9 @@ def split_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ocr_with_metadata(spark: SparkSession, base_dir: str, metadata_csv: str | None = None) -> DataFrame:
     """OCR table joined to metadata, written by group; returns the table as computed."""
-    from featherlens.plans.ocr_metadata import OCR_TABLE_COLUMNS, ocr_with_metadata as build, report_counts
-    from featherlens.session import work_dir
 
     t = _t(spark, base_dir)
-    table = build(t.image_files, t.ocr_tokens, _metadata(spark, base_dir, metadata_csv))
+    table = build_ocr_table(t.image_files, t.ocr_tokens, _metadata(spark, base_dir, metadata_csv))
     out = work_dir(spark, "ocr-table")
     table.drop("_matched").write.mode("overwrite").partitionBy("subreddit").parquet(out)
     report_counts(spark.read.parquet(out))
@@ -506,27 +496,22 @@ def ocr_with_metadata(spark: SparkSession, base_dir: str, metadata_csv: str | No
 
 
 def ocr_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    from featherlens.plans.ocr_metadata import ocr_with_metadata as build
 
     t = _t(spark, base_dir)
-    return rp.ocr_audit(build(t.image_files, t.ocr_tokens, t.post_metadata))
+    return rp.ocr_audit(build_ocr_table(t.image_files, t.ocr_tokens, t.post_metadata))
 
 
 def two_stage_run(spark: SparkSession, base_dir: str, skip_stage_a: bool = False, skip_stage_b: bool = False,
                   repartition: int = 16, stage_root: str | None = None) -> DataFrame:
-    from featherlens.plans.two_stage import StagePaths, two_stage_run as run
-    from featherlens.session import work_dir
 
     root = stage_root or work_dir(spark, "two-stage")
     paths = StagePaths(vision=root + "/stage_a", crops=root + "/crops", text=root + "/stage_b")
     t = _t(spark, base_dir)
-    return run(_inputs(t), t.ocr_tokens, t.record_embeddings, paths, skip_stage_a, skip_stage_b, repartition)
+    return run_two_stage(_inputs(t), t.ocr_tokens, t.record_embeddings, paths, skip_stage_a, skip_stage_b, repartition)
 
 
 def upsert_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge the text-stage records into the stored final table built from the stored payloads."""
-    from featherlens.operators.merge import distinct_records, upsert_by_path
-    from featherlens.session import work_dir
 
     cols = ["path", "detection_id", "label", "status"]
     out = work_dir(spark, "upsert")
@@ -540,13 +525,11 @@ def upsert_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pca_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
-    from featherlens.operators.projection import pca_embeddings as project
 
-    return project(_t(spark, base_dir).record_embeddings)
+    return project_embeddings(_t(spark, base_dir).record_embeddings)
 
 
 def flatten_layout(spark: SparkSession, base_dir: str, root: str = "/data/images_flat") -> DataFrame:
-    from featherlens.operators.layout import flatten_manifest
 
     return flatten_manifest(_t(spark, base_dir).image_files, root).select("path", "subreddit", "dest_path", "collides")
 

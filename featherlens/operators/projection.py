@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.ml.feature import PCA, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from featherlens.operators.search import unique_records
 from featherlens.session import checkpoint_root
