@@ -76,143 +76,172 @@ def stage_b_records(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- paths and files -------------------------------------------------------------------------------
 
 def filter_image_files(spark: SparkSession, base_dir: str, ignore_case: bool = False) -> DataFrame:
+    """Files whose name has an image extension (.jpg, .jpeg, .png; any case only with ignore_case)."""
     return _t(spark, base_dir).image_files.filter(is_image_path("path", ignore_case)).select("path")
 
 
 def parse_image_path(spark: SparkSession, base_dir: str, ignore_case: bool = False) -> DataFrame:
+    """Files whose name has an image extension (.jpg, .jpeg, .png; any case only with ignore_case)."""
     return _t(spark, base_dir).image_files.select(
         "path", group_dir("path").alias("subreddit"), image_filename("path", ignore_case).alias("filename"))
 
 
 def local_path_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every file's group directory (after the first '/images/') and image file name ('' when none)."""
     return _t(spark, base_dir).image_files.select("path", local_path("path").alias("local"))
 
 
 def normalize_group_name(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every file's local file system path (file URI schemes removed)."""
     dirs = _t(spark, base_dir).image_files.select(F.explode(sub_dirs("path")).alias("dir_name")).distinct()
     return dirs.select("dir_name", normalize_group_name_expr("dir_name").alias("group_name"))
 
 
 def corpus_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every directory name below '/images/' with its cleaned group name."""
     files = _t(spark, base_dir).image_files.filter(is_image_path("path", ignore_case=True))
     return files.groupBy(group_dir("path").alias("subreddit")).agg(F.count(F.lit(1)).alias("n_images"))
 
 
 def preview(spark: SparkSession, base_dir: str, n: int = 50) -> DataFrame:
+    """Image files per group directory, extensions in any case; '' collects files outside groups."""
     files = _t(spark, base_dir).image_files.filter(is_image_path("path")).select("path", "length")
     return smp.preview(files, "path", n)
 
 
 def seeded_sample(spark: SparkSession, base_dir: str, n: int = 5, seed: int = 42) -> DataFrame:
+    """The first n scannable images in path order, with their size, for trial runs."""
     return smp.seeded_sample(_t(spark, base_dir).image_files.select("path"), "path", n, seed).select("rank", "path")
 
 
 def decode_images(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A reproducible sample of n file paths, ranked by the MD5 of '<seed>:<path>'."""
     return decode_images_op(_t(spark, base_dir).image_files)
 
 
 def duplicate_images(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every file decoded into height, width and BGR pixels; undecodable files flagged, never dropped."""
     return duplicate_files(_t(spark, base_dir).image_files)
 
 
 # ---- detector ---------------------------------------------------------------------------------------
 
 def resolve_detector_attempts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reposted files: files whose bytes equal another file's, with the group size and first path."""
     return det.resolve_attempts(_t(spark, base_dir).detector_runs)
 
 
 def number_detections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One final detector outcome per image from a log with retries, restarts and repeated rows."""
     t = _t(spark, base_dir)
     return det.number_detections(t.detector_runs, t.raw_detections)
 
 
 def record_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Kept boxes numbered from 0 per image, or one -1 row for an image without kept boxes."""
     t = _t(spark, base_dir)
     return det.record_status(t.detector_runs, t.raw_detections)
 
 
 def detect_objects(spark: SparkSession, base_dir: str, threshold: float = det.DEFAULT_THRESHOLD) -> DataFrame:
+    """Per image: whether it has kept boxes, its record status and the detector error messages."""
     t = _t(spark, base_dir)
     return det.detect_objects_from_log(t.detector_runs, t.raw_detections, threshold)
 
 
 def normalize_boxes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per image: kept boxes (label, conf, bbox) in order, status and detector error, replayed from the log."""
     t = _t(spark, base_dir)
     return det.normalize_boxes(t.raw_detections, t.detector_runs)
 
 
 def box_overlays(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every raw box as an integer box, a label and the crop window clamped to the logged image size."""
     return det.box_overlays(_kept(_t(spark, base_dir)))
 
 
 def distinct_detected_images(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drawing geometry of every kept box: rectangle origin, size and label anchor."""
     t = _t(spark, base_dir)
     log = det.attempt_log(t.detector_runs)
     return det.distinct_detected_images(det.detection_records(log, det.kept_boxes(log, t.raw_detections)))
 
 
 def detections_for_images(spark: SparkSession, base_dir: str, n: int = 6, seed: int = 30) -> DataFrame:
+    """Images with at least one kept box and how many they have."""
     kept = _kept(_t(spark, base_dir))
     sample = smp.seeded_keys(kept, "path", n, seed)
     return kept.join(sample, "path", "left_semi").select("path", "detection_id", "label", "bbox")
 
 
 def approx_label_distinct(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All kept boxes of a seeded sample of n images that have detections."""
     return rp.label_distinct_images(_kept(_t(spark, base_dir)))
 
 
 def approx_confidence_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per label: exact box count and an approximate count of distinct images (HyperLogLog++)."""
     return rp.label_confidence_quantiles(_kept(_t(spark, base_dir)))
 
 
 # ---- pixels and faces -------------------------------------------------------------------------------
 
 def crop_regions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per label: exact box count and approximate median and 90th percentile of confidence."""
     return _crops(_t(spark, base_dir), True).select("path", "detection_id", "has_crop", "crop_box", "crop")
 
 
 def color_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every kept box of a scannable image cut out of its decoded image (window and BGR pixels)."""
     crops = _crops(_t(spark, base_dir), False)
     return crops.filter(F.col("has_crop")).select("path", "detection_id", *COLOR_FIELDS)
 
 
 def crop_path(spark: SparkSession, base_dir: str, crops_root: str = ex.DEFAULT_CROPS_ROOT) -> DataFrame:
+    """Colour statistics of every crop: RGB means and deviations, HSV means on the 8-bit scale."""
     crops = _crops(_t(spark, base_dir), False)
     return crops.select("path", "detection_id",
                         F.when(F.col("has_crop"), crop_path_expr("path", "detection_id", crops_root)).alias("crop_path"))
 
 
 def face_emotions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The crop file name of every kept box (null when the box has no crop)."""
     t = _t(spark, base_dir)
     return fc.face_emotions(_crops(t, False), t.face_scores)
 
 
 def dominant_emotion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First-face emotion scores, dominant emotion and error flag of every box with a crop."""
     return fc.dominant_emotions(_t(spark, base_dir).face_scores)
 
 
 # ---- OCR --------------------------------------------------------------------------------------------
 
 def join_ocr_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The highest-scoring emotion of every face row."""
     return ocr.join_ocr_tokens(_t(spark, base_dir).ocr_tokens)
 
 
 def filter_has_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """OCR tokens joined into one text per image or crop, with the stripped text and an error flag."""
     texts = ocr.join_ocr_tokens(_t(spark, base_dir).ocr_tokens)
     return ocr.filter_has_text(texts).select("path", "det_index", "text")
 
 
 def ocr_images(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Joined OCR texts that are not blank after stripping Unicode whitespace."""
     t = _t(spark, base_dir)
     return ocr.ocr_images(t.image_files.filter(is_image_path("path")), t.ocr_tokens)
 
 
 def ocr_crops(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole-image OCR of every scannable image: tokens with confidence, joined text and error."""
     t = _t(spark, base_dir)
     return ocr.ocr_crops(_crops(t, False), t.ocr_tokens)
 
 
 def ocr_token_confidence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Crop OCR text of every kept box ('' without crop or text)."""
     return ocr.ocr_token_confidence(_t(spark, base_dir).ocr_tokens)
 
 
@@ -241,6 +270,7 @@ def text_stage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def embedding_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every OCR token with its confidence rounded to two places."""
     return text_records(spark, base_dir).select("path", "detection_id", "embedding_text")
 
 
@@ -261,6 +291,7 @@ def single_pass_features(spark: SparkSession, base_dir: str, metadata_csv: str |
 
 
 def filter_detections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The text each record would embed: crop text, image text, label, file name, then path basename."""
     records = text_records(spark, base_dir)
     crop = F.coalesce(F.col("has_crop"), F.lit(False))
     modes = {
@@ -275,14 +306,17 @@ def filter_detections(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def group_feature_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Record keys selected as real detections, boxes, crops, and crops with text (one row per mode)."""
     return rp.group_feature_profile(vision_records(spark, base_dir))
 
 
 def emotion_by_group(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per group: images, records, detections, person detections, mean confidence and faces."""
     return rp.emotion_by_group(vision_records(spark, base_dir))
 
 
 def color_profile_by_label(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per group: how often each dominant emotion occurs and its share of the group's faces."""
     return rp.color_profile_by_label(vision_records(spark, base_dir))
 
 
@@ -302,6 +336,7 @@ def postprocess_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def explode_to_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per label: number of crops and their average colour."""
     stored = _t(spark, base_dir).stage_dumps.filter(F.col("stage") == "a")
     return rec.explode_to_columns(stored, fields=(
         "detection_id", "label", "conf", "bbox", "crop_path", "status", "dominant_emotion", "yolo_error",
@@ -309,10 +344,12 @@ def explode_to_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def explode_to_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored vision payloads flattened to typed records (one column per known field)."""
     return rec.explode_to_map(_t(spark, base_dir).stage_dumps.filter(F.col("stage") == "b"))
 
 
 def records_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored text-stage payloads flattened to one string map and JSON text per record."""
     return rec.records_json(_t(spark, base_dir).stage_dumps)
 
 
@@ -325,38 +362,47 @@ def stage_json_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per stored row: whether its payload parses, its record count and the records as JSON."""
     return rp.status_counts(stage_b_records(spark, base_dir))
 
 
 def error_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored text-stage records per status (null included)."""
     return rp.error_counts(stage_b_records(spark, base_dir))
 
 
 def error_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored text-stage records carrying an error and a detector error."""
     return rp.error_rows(stage_b_records(spark, base_dir))
 
 
 def top_labels(spark: SparkSession, base_dir: str, k: int = 15) -> DataFrame:
+    """The first stored records with an error (5) and with a detector error (3)."""
     return rp.top_labels(stage_b_records(spark, base_dir), k)
 
 
 def confidence_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The k most frequent labels of the stored text-stage records."""
     return rp.confidence_stats(stage_b_records(spark, base_dir))
 
 
 def ocr_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean, exact median, min, max and count of usable confidences of the stored records."""
     return rp.ocr_coverage(stage_b_records(spark, base_dir))
 
 
 def embedding_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count and share of stored records with non-blank crop text and image text."""
     return rp.embedding_health(stage_b_records(spark, base_dir))
 
 
 def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Embedding lengths, count and share of usable vectors of the stored records."""
     return rp.run_summary(stage_b_records(spark, base_dir))
 
 
 def stage_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-line summary of the stored text-stage run."""
     t = _t(spark, base_dir)
     images = md.image_names(t.image_files)
     text = text_records(spark, base_dir)
@@ -367,24 +413,29 @@ def stage_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- metadata ---------------------------------------------------------------------------------------
 
 def normalize_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Images followed through source files, vision records, text records and final rows."""
     return md.column_report(_t(spark, base_dir).post_metadata)
 
 
 def prepare_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every metadata column with its normalised name (fails on a collision)."""
     return md.prepare_metadata(_t(spark, base_dir).post_metadata)
 
 
 def metadata_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Metadata ready for the join: file name column renamed, group columns dropped."""
     return md.metadata_quality(_t(spark, base_dir).post_metadata)
 
 
 def join_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Metadata row count, null file names and required columns (fails without filename)."""
     t = _t(spark, base_dir)
     joined = md.join_metadata(md.image_names(t.image_files), t.post_metadata)
     return joined.select("path", "subreddit", "filename", "post_title", "score", "author")
 
 
 def metadata_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scannable images left-joined to metadata on file name alone."""
     t = _t(spark, base_dir)
     return md.metadata_coverage(md.image_names(t.image_files), t.post_metadata)
 
@@ -392,11 +443,13 @@ def metadata_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- embeddings -------------------------------------------------------------------------------------
 
 def filter_valid_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Images without metadata, orphan metadata rows, null and repeated file names."""
     e = _t(spark, base_dir).record_embeddings
     return srch.valid_embeddings(e).select("path", "detection_id", "model_name", "embedding")
 
 
 def cosine_similarity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored embeddings that are usable (non-null, non-empty, not all zeros)."""
     e = _t(spark, base_dir).record_embeddings
     q = srch.default_query(e)
     if q is None:
@@ -405,18 +458,22 @@ def cosine_similarity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def semantic_search(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """Every usable embedding scored against the query vector (default: the first record's)."""
     return srch.semantic_search(_t(spark, base_dir).record_embeddings, k=k)
 
 
 def group_semantic_search(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """Exact cosine top-k records for the query vector."""
     return srch.group_semantic_search(_t(spark, base_dir).record_embeddings, k=k)
 
 
 def nearest_records(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """Exact cosine top-k records for the query vector within each group."""
     return srch.nearest_records(_t(spark, base_dir).record_embeddings, k=k)
 
 
 def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every distinct usable embedding, its k most similar other records (exact)."""
     return srch.near_duplicate_vectors(_t(spark, base_dir).record_embeddings)
 
 
@@ -466,6 +523,7 @@ def write_crops(spark: SparkSession, base_dir: str, export_files: bool = False,
 
 
 def export_annotation_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of records with nearly identical embeddings (LSH proposals scored exactly)."""
 
     return export_sample(text_records(spark, base_dir), work_dir(spark, "annotation-sample") + "/sample")
 
@@ -496,6 +554,7 @@ def ocr_with_metadata(spark: SparkSession, base_dir: str, metadata_csv: str | No
 
 
 def ocr_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Up to 500 records with crop text, exported as CSV for manual labelling."""
 
     t = _t(spark, base_dir)
     return rp.ocr_audit(build_ocr_table(t.image_files, t.ocr_tokens, t.post_metadata))
@@ -503,6 +562,7 @@ def ocr_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def two_stage_run(spark: SparkSession, base_dir: str, skip_stage_a: bool = False, skip_stage_b: bool = False,
                   repartition: int = 16, stage_root: str | None = None) -> DataFrame:
+    """Rows, distinct images, empty texts and metadata misses of the OCR-with-metadata table."""
 
     root = stage_root or work_dir(spark, "two-stage")
     paths = StagePaths(vision=root + "/stage_a", crops=root + "/crops", text=root + "/stage_b")
@@ -525,11 +585,12 @@ def upsert_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pca_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
-
+    """Distinct usable embeddings projected on their principal components."""
     return project_embeddings(_t(spark, base_dir).record_embeddings)
 
 
 def flatten_layout(spark: SparkSession, base_dir: str, root: str = "/data/images_flat") -> DataFrame:
+    """Distinct usable embeddings projected on their principal components."""
 
     return flatten_manifest(_t(spark, base_dir).image_files, root).select("path", "subreddit", "dest_path", "collides")
 
