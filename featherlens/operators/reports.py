@@ -56,13 +56,17 @@ def top_labels(records: DataFrame, k: int = 15) -> DataFrame:
 def confidence_stats(records: DataFrame) -> DataFrame:
     """Mean, exact median, min, max and count of usable confidences (null and NaN left out).
 
-    The exact median keeps one entry per distinct confidence value in its aggregation buffer, so a
-    repeated value costs one entry however often it occurs.
+    The median comes from `exact_median`, which narrows a value histogram pass by pass instead of
+    holding every distinct value in one aggregation buffer.
     """
+    from featherlens.operators.selection import exact_median
+
     c = F.col("conf").try_cast("double")
     usable = records.select(c.alias("c")).filter(F.col("c").isNotNull() & ~F.isnan("c"))
-    return usable.agg(F.avg("c").alias("mean"), F.median("c").alias("median"), F.min("c").alias("min"),
-                      F.max("c").alias("max"), F.count("c").alias("n"))
+    median = exact_median(usable, "c")
+    agg = usable.agg(F.avg("c").alias("mean"), F.min("c").alias("min"), F.max("c").alias("max"),
+                     F.count("c").alias("n"))
+    return agg.select("mean", F.lit(median).cast("double").alias("median"), "min", "max", "n")
 
 
 def ocr_coverage(records: DataFrame) -> DataFrame:
