@@ -44,26 +44,26 @@ def test_decoder_matches_jvm_image_source(spark, sf001):
     jvm = spark.read.format("image").option("dropInvalid", False).load(folder).select(
         F.regexp_extract("image.origin", "([^/]*)$", 1).alias("name"), "image.height", "image.width",
         "image.nChannels", "image.data").collect()
-    reference = {}
+    jvm_pixels = {}
     for r in jvm:
         if r["width"] is None or r["width"] < 0 or r["data"] is None:
             continue
         arr = np.frombuffer(bytes(r["data"]), dtype=np.uint8).reshape(r["height"], r["width"], r["nChannels"])
         if r["nChannels"] == 1:
             arr = np.repeat(arr, 3, axis=2)
-        reference[names[r["name"]]] = (r["height"], r["width"], arr[:, :, :3].tobytes())
+        jvm_pixels[names[r["name"]]] = (r["height"], r["width"], arr[:, :, :3].tobytes())
     ours = {r["path"]: r for r in decode_images(files).collect()}
-    assert len(reference) > 0
+    assert len(jvm_pixels) > 0
     for path, r in ours.items():
-        if path in reference:
-            h, w, data = reference[path]
+        if path in jvm_pixels:
+            h, w, data = jvm_pixels[path]
             assert not r["decode_error"], path
             assert (r["height"], r["width"]) == (h, w)
             assert bytes(r["pixels"]) == data, path
     # Everything the JVM decoder rejects, we reject too; truncated files are rejected by us even when
     # the JVM reader recovers their first rows.
     for path, r in ours.items():
-        if path not in reference:
+        if path not in jvm_pixels:
             assert r["decode_error"], path
 
 

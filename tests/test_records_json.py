@@ -1,4 +1,4 @@
-"""Stored payload parsing against Python's json module (the format's reference reader)."""
+"""Stored payload parsing against Python's json module."""
 
 import json
 import math
