@@ -186,3 +186,26 @@ def test_pca_needs_ten_rows(spark):
     df = spark.createDataFrame(rows, "path string, detection_id int, embedding array<float>")
     from featherlens.operators.projection import pca_embeddings
     assert pca_embeddings(df, dim=3).count() == 0
+
+
+def test_nearest_records_across_tiles(spark):
+    rng = np.random.default_rng(9)
+    vecs = rng.standard_normal((230, 384))
+    vecs[7] = vecs[3]                      # identical vectors of two records
+    vecs[100:104] = vecs[50]               # a small group of copies, so ties cross tile boundaries
+    rows = [(f"file:/x/images/g/{i % 37}.jpg", i, [float(x) for x in v]) for i, v in enumerate(vecs)]
+    df = spark.createDataFrame(rows, "path string, detection_id int, embedding array<float>")
+    got = srch.nearest_records(df, k=4, tile_rows=40).collect()
+    keys = [(p, d) for p, d, _ in rows]
+    x = np.array([e for _, _, e in rows], dtype=np.float32).astype(np.float64)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    s = x @ x.T
+    exp = []
+    for i, a in enumerate(keys):
+        cands = sorted(((-round(s[i, j], 12), keys[j], s[i, j]) for j in range(len(keys)) if j != i))[:4]
+        exp += [(a, r + 1, b, sc) for r, (_, b, sc) in enumerate(cands)]
+    got_rows = sorted(((r.path, r.detection_id), r.rank, (r.nb_path, r.nb_detection_id), r.score) for r in got)
+    exp_rows = sorted(exp)
+    assert len(got_rows) == len(exp_rows)
+    for g, e in zip(got_rows, exp_rows):
+        assert g[:3] == e[:3] and abs(g[3] - e[3]) < 1e-9
