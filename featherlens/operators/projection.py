@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 
 from featherlens.operators.search import unique_records
-from featherlens.session import checkpoint_root
+from featherlens.session import stored
 
 MIN_ROWS = 10
 MAX_COMPONENTS = 50
@@ -26,9 +26,8 @@ def pca_embeddings(records: DataFrame, dim: int = 384, max_components: int = MAX
     each fixed up to sign.
     """
     spark = records.sparkSession
-    checkpoint_root(spark)
     # The vectors are read by several passes (count, mean, covariance, projection): store them once.
-    uniq = unique_records(records, dim, column).checkpoint()
+    uniq = stored(unique_records(records, dim, column), "pca-vectors")
     n = uniq.count()
     if n < min_rows:
         return spark.createDataFrame([], "path string, detection_id int, projection array<double>")

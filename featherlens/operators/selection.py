@@ -5,7 +5,7 @@ map-side partial aggregation, so at most `buckets` small rows reach the driver),
 holds the wanted rank and narrows the range to that bucket's own minimum and maximum. A bucket whose
 values are all equal gives the answer; a bucket with at most `collect_limit` rows is finished by
 reading those few values. A value repeated on a third of all rows is one bucket with min = max and ends
-the search at once. The values are stored once (checkpoint) so passes do not recompute their source.
+the search at once. The values are stored once as a table so passes do not recompute their source.
 """
 
 from __future__ import annotations
@@ -13,15 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featherlens.session import checkpoint_root
+from featherlens.session import stored
 
 
 def exact_ranks(df: DataFrame, column: str, ranks: list[int], buckets: int = 4096,
                 collect_limit: int = 4096, max_passes: int = 64) -> dict[int, float]:
     """Values at the given 1-based ranks of the non-null `column` values in ascending order."""
     spark = df.sparkSession
-    checkpoint_root(spark)
-    values = df.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull()).checkpoint()
+    values = stored(df.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull()), "rank-values")
     stats = values.agg(F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
     n = stats["n"]
     out: dict[int, float] = {}

@@ -99,3 +99,15 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(id(sc))
+
+
+def stored(df, name: str):
+    """Write `df` as a Parquet table in the shared work folder and return it read back.
+
+    Used where a result is read by several later passes: the passes read the stored table instead of
+    recomputing its lineage, and a lost executor costs only the tasks that read it.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
