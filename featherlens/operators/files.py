@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featherlens.session import stored
+
 
 def duplicate_files(files: DataFrame) -> DataFrame:
     """Files whose bytes equal another file's: content MD5, number of copies and the smallest path among them.
 
-    The content is hashed where it is read; only (path, md5) rows are shuffled, grouped by digest with
-    partial aggregation, then joined back for the member rows.
+    The content is hashed where it is read and the small (path, md5) table is stored, so the bytes are
+    scanned once: the digest groups (partial aggregation, so a digest shared by a third of all files is
+    still one small row per task) and the join back for the member rows both read the stored table.
     """
-    hashed = files.filter(F.length("content") > 0).select("path", F.md5("content").alias("content_md5"))
+    hashed = stored(files.filter(F.length("content") > 0).select("path", F.md5("content").alias("content_md5")),
+                    "content-digests")
     groups = (hashed.groupBy("content_md5")
               .agg(F.count(F.lit(1)).alias("copies"), F.min("path").alias("first_path"))
               .filter(F.col("copies") >= 2))
