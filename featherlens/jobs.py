@@ -34,7 +34,7 @@ from featherlens.plans.ocr_metadata import OCR_TABLE_COLUMNS, report_counts
 from featherlens.plans.ocr_metadata import ocr_with_metadata as build_ocr_table
 from featherlens.plans.two_stage import CROP_TABLE_SCHEMA, StagePaths
 from featherlens.plans.two_stage import two_stage_run as run_two_stage
-from featherlens.session import work_dir
+from featherlens.session import stored, work_dir
 from featherlens.sources import stage_tables as st
 from featherlens.sources.csv import read_metadata_csv, write_metadata_csv
 from featherlens.sources.files import export_crop_files
@@ -403,9 +403,11 @@ def stage_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Images followed through source files, vision records, text records and final rows."""
     t = _t(spark, base_dir)
     images = md.image_names(t.image_files)
-    text = text_records(spark, base_dir)
-    vision = text.select(*ex.VISION_COLUMNS)
-    return rp.stage_funnel(images, vision, text, text)
+    # Text records are vision records plus columns, one for one: compute them once, store the few columns
+    # the funnel counts, and read every stage's figures from that table.
+    text = stored(text_records(spark, base_dir).select("path", "label", "status", "ocr_text", "ocr_global_text"),
+                  "funnel-records")
+    return rp.stage_funnel(images, text, text, text)
 
 
 # ---- metadata ---------------------------------------------------------------------------------------
