@@ -22,6 +22,7 @@ from featherlens.operators import records as rec
 from featherlens.operators import reports as rp
 from featherlens.operators import sampling as smp
 from featherlens.operators import search as srch
+from featherlens.operators.terms import group_terms
 from featherlens.operators.files import duplicate_files
 from featherlens.operators.layout import flatten_manifest
 from featherlens.operators.merge import distinct_records, upsert_by_path
@@ -245,6 +246,11 @@ def ocr_token_confidence(spark: SparkSession, base_dir: str) -> DataFrame:
     return ocr.ocr_token_confidence(_t(spark, base_dir).ocr_tokens)
 
 
+def group_text_terms(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The k most frequent whole-image OCR words of every group, with occurrences and images."""
+    return group_terms(_t(spark, base_dir).ocr_tokens, k)
+
+
 # ---- extraction stages ------------------------------------------------------------------------------
 
 def vision_records(spark: SparkSession, base_dir: str) -> DataFrame:
