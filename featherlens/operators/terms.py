@@ -4,18 +4,17 @@ Words are lower-cased runs of Unicode letters and digits in the whole-image OCR
 parts of it, so it is left out). Counting is one aggregation over (group, word) with map-side partial
 aggregation, so a group holding a third of all tokens still sends one small row per word and task.
 
-The top k per group is exact and never puts a whole group in one task: the words of a group are split
-into `slices` by a hash of the word, the top k of every slice is ranked on its own, and the final rank
-of a group sees at most slices x k rows. Every word lives in exactly one slice, so the overall top k is
-among the slices' top k.
+The top k per group is exact and never puts a whole group in one task (operators.topk): the words
+of a group are ranked in hash slices first.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featherlens.functions.paths import group_dir
+from featherlens.operators.topk import top_k_per_group
 
 # Anything that is not a letter or a digit separates words.
 WORD_SEPARATOR = r"[^\p{L}\p{N}]+"
@@ -37,8 +36,5 @@ def group_terms(tokens: DataFrame, k: int = 10, slices: int = 64) -> DataFrame:
     counts = (token_words(tokens).groupBy("subreddit", "term")
               .agg(F.count(F.lit(1)).alias("occurrences"), F.count_distinct("path").alias("images")))
     order = [F.col("occurrences").desc(), F.col("term")]
-    sliced = counts.withColumn("_slice", F.pmod(F.xxhash64("term"), F.lit(slices)))
-    in_slice = (sliced.withColumn("_r", F.row_number().over(Window.partitionBy("subreddit", "_slice").orderBy(*order)))
-                .filter(F.col("_r") <= k))
-    ranked = in_slice.withColumn("rank", F.row_number().over(Window.partitionBy("subreddit").orderBy(*order)))
-    return ranked.filter(F.col("rank") <= k).select("subreddit", "rank", "term", "occurrences", "images")
+    ranked = top_k_per_group(counts, ["subreddit"], order, k, slice_by=["term"], slices=slices)
+    return ranked.select("subreddit", "rank", "term", "occurrences", "images")
