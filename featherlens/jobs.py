@@ -320,6 +320,11 @@ def emotion_by_group(spark: SparkSession, base_dir: str) -> DataFrame:
     return rp.emotion_by_group(vision_records(spark, base_dir))
 
 
+def label_share_by_group(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per group and label: kept boxes of scannable images, images with the label, share of the group's boxes."""
+    return rp.label_share_by_group(_scannable_kept(_t(spark, base_dir)))
+
+
 def color_profile_by_label(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per label: number of crops and their average colour."""
     return rp.color_profile_by_label(vision_records(spark, base_dir))

@@ -12,6 +12,7 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from featherlens.functions.paths import group_dir
 from featherlens.functions.text import has_text
 from featherlens.functions.vectors import is_valid_embedding
 
@@ -132,6 +133,18 @@ def emotion_by_group(records: DataFrame) -> DataFrame:
     return counts.select("subreddit", "dominant_emotion", "n", (F.col("n") / total).alias("share"))
 
 
+def label_share_by_group(boxes: DataFrame) -> DataFrame:
+    """Per group and label: kept boxes, images showing the label, and the label's share of the group's boxes.
+
+    One aggregation over (group, label); the group total is a window over the aggregated rows, which are
+    at most one per label the detector knows, so no group is ever large in that window.
+    """
+    counts = (boxes.withColumn("subreddit", group_dir("path")).groupBy("subreddit", "label")
+              .agg(F.count(F.lit(1)).alias("boxes"), F.count_distinct("path").alias("images")))
+    total = F.sum("boxes").over(Window.partitionBy("subreddit"))
+    return counts.select("subreddit", "label", "boxes", "images", (F.col("boxes") / total).alias("share"))
+
+
 def color_profile_by_label(records: DataFrame) -> DataFrame:
     """Average crop colour per label over records with a crop."""
     return (records.filter(F.col("r_mean").isNotNull()).groupBy("label").agg(
