@@ -56,7 +56,7 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut[:n])
 
 
-class _Known:
+class KnownHashes:
     """An open-addressing table from 64-bit hashes to numbers, read and filled by whole arrays."""
 
     def __init__(self):
@@ -100,7 +100,7 @@ class PieceEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known, self.count, self.used = _Known(), 0, 0
+        self.known, self.count, self.used = KnownHashes(), 0, 0
         self.starts, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(1 << 16, np.uint32)
 

@@ -63,10 +63,10 @@ def _field(header: Column, name: str) -> Column:
     return F.when(value != "", value)
 
 
-def candidates(spark: SparkSession, path: str) -> DataFrame:
-    """Everything that starts like a record: file, offset, next (where its own header puts the next record), value.
+def candidates(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Everything that starts like a record: file, offset and next, where its own header puts the next record.
 
-    Archives are read in splits. `value` runs from behind the magic bytes to the next candidate.
+    The second frame has the text (value) from behind the magic bytes to the next candidate. Archives are read in splits.
     """
     gap = len(END + MAGIC)
     pieces = stored(
