@@ -164,7 +164,11 @@ def pack_documents(docs: DataFrame, vocabulary: str, size: int = 4096, end_id: i
         place, ", ".join(f"`{c}` long" for c in [*kept, "sequence_id", "offset"]))
 
 
+def word_vocabulary() -> str:
+    """The file of the word-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All documents packed into sequences of 4,096 ids of the word-level vocabulary in TOKENIZER_DIR."""
-    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_documents(read(spark, base_dir, "documents"), vocabulary)
+    """All documents packed into sequences of 4,096 ids of the word-level vocabulary."""
+    return pack_documents(read(spark, base_dir, "documents"), word_vocabulary())
