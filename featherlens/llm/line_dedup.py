@@ -55,7 +55,7 @@ def line_windows(docs: DataFrame, run_words: int) -> DataFrame:
             starts, ends, text = line_bounds(data, offsets)
             words = Words(data, offsets).starts
             count = np.searchsorted(words, ends) - np.searchsorted(words, starts)
-            hashes = range_hash(running_hash(data), starts, ends) ^ mix((ends - starts).astype(U))
+            hashes = range_hash(running_hash(data), starts, ends) ^ mix((ends - starts + 1).astype(U))
             first = np.searchsorted(text, np.arange(len(offsets)))
             line, size = run_bounds(count, first, text, run_words)
             low, content = hashes[line].copy(), mix(hashes[line])

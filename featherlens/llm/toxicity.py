@@ -33,6 +33,8 @@ SAMPLE = (3000, 1500)
 WITNESSES = 3
 THRESHOLD = 0.7
 MOST_WORDS = 2_000_000
+#: Bytes that may interrupt a word without changing what a reader sees.
+MARKS = bytes(b for b in range(128) if not chr(b).isalnum())
 
 
 def spoken_words(words: Words, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -135,7 +137,8 @@ class WordScorer:
             keys, first, back = np.unique(hashes[new], return_index=True, return_inverse=True)
             raw, at = words.lower.tobytes(), new[first]
             numbers = np.arange(len(self.values), len(self.values) + len(keys))
-            found = self.score([raw[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)])
+            found = self.score([raw[a:b].translate(None, MARKS)
+                                for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)])
             self.values = np.concatenate([self.values, found])
             self.known.add(keys, numbers)
             codes[new] = numbers[back]
@@ -213,7 +216,7 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
             for k, label in enumerate(rows.column(rows.schema.get_field_index("toxic")).to_pylist()):
                 top = order[edges[k]:edges[k + 1]][:WITNESSES]
                 yield pa.record_batch({"toxic": pa.array([label], pa.int32()), "words": pa.array(
-                    [[lower[starts[i]:ends[i]].tobytes()[:LONGEST_WORD] for i in top]], pa.list_(pa.binary()))})
+                    [[lower[starts[i]:ends[i]].tobytes().translate(None, MARKS)[:LONGEST_WORD] for i in top]], pa.list_(pa.binary()))})
 
     bags = sample.mapInArrow(witnesses, "toxic int, words array<binary>").toPandas()
     bags = [(int(label), [bytes(w) for w in words]) for label, words in zip(bags["toxic"], bags["words"], strict=True)]
