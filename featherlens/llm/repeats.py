@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featherlens.llm.hashing import U, range_hash, running_hash, text_slices
-from featherlens.llm.tables import read, texts
-from featherlens.session import ship_package, stored
+from featherlens.llm.tables import read, settled, texts
+from featherlens.session import ship_package
 
 #: Bytes of a string that counts as a repeat, and of the short strings that triggers are taken from.
 MATCH, GRAM = 100, 32
@@ -79,7 +79,7 @@ def phrases(docs: DataFrame) -> DataFrame:
 
 
 def cores(docs: DataFrame) -> DataFrame:
-    """Strings of listed phrases in small sets with a common core: core (hash), place, strings, data.
+    """Strings of listed phrases in small sets with a common core: core and content (hashes), place, strings, data.
 
     `docs` has a list `phrases` of (start, strings). All strings of a set have their trigger at about the same distance
     from their start, so they share the bytes around it; where no other set has this core, none of them occurs again.
@@ -111,17 +111,18 @@ def cores(docs: DataFrame) -> DataFrame:
             size = np.diff(np.append(head, len(string)))
             low = string[head]
             owner = pa.array(owner[phrase[head]])
-            raw = data.tobytes()
+            raw, high = data.tobytes(), low + size + MATCH - 1
             yield pa.record_batch({
+                "content": range_hash(running, low, high).view(np.int64),
                 "core": (range_hash(running, fixed[head], fixed[head] + MATCH - STEP + 1)
                          + (ahead[head] // STEP).astype(U)).view(np.int64),
                 "doc_id": rows.column(0).take(owner), "text_sum": rows.column(1).take(owner),
                 "start": (low - offsets[owner.to_numpy()]).astype(np.int32), "strings": size.astype(np.int32),
-                "data": pa.array([raw[a:b] for a, b in zip(low.tolist(), (low + size + MATCH - 1).tolist(), strict=True)],
+                "data": pa.array([raw[a:b] for a, b in zip(low.tolist(), high.tolist(), strict=True)],
                                  pa.binary())})
 
     return docs.select("doc_id", "text_sum", "text", "phrases").mapInArrow(
-        cut, f"core long, {PLACE}, strings int, data binary")
+        cut, f"content long, core long, {PLACE}, strings int, data binary")
 
 
 def strings(sets: DataFrame) -> DataFrame:
@@ -148,14 +149,15 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
 
     `docs` has doc_id, text_sum and text. Phrases whose trigger occurs once are dropped at once. Of equal phrases only
     the first stays, in a dictionary, and all strings of the others are repeats. Dictionary phrases with a common
-    trigger may still share some strings; those are compared one by one, in place of a suffix order of the dictionary.
+    trigger may still share some strings. These are compared in small sets, and one by one where sets differ, which takes
+    the place of a suffix order of the dictionary: only equality within 100 bytes counts here, not order.
     """
     place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_sum", "start")
     parsed = phrases(docs)
     triggers = (parsed.groupBy("trigger").agg(F.sum(F.when(F.col("overlaps"), 2).otherwise(1)).alias("n"))
                 .filter("n > 1").select("trigger"))
-    found = stored(parsed.join(triggers, "trigger", "left_semi"), "phrases")
-    dictionary = stored(found.groupBy("trigger", "content").agg(
+    found = settled(parsed.join(triggers, "trigger", "left_semi"), "phrases")
+    dictionary = settled(found.groupBy("trigger", "content").agg(
         F.min(place).alias("first"), F.max("overlaps").alias("overlaps"), F.max("strings").alias("strings")), "dictionary")
     later = (found.drop("strings", "overlaps").join(dictionary, ["trigger", "content"]).filter(place != F.col("first"))
              .select("doc_id", "text_sum", "start", "strings"))
@@ -165,14 +167,20 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
              .groupBy(F.col("first.doc_id").alias("id"), F.col("first.text_sum").alias("sum"))
              .agg(F.sort_array(F.collect_list(F.struct("first.start", "strings"))).alias("phrases")))
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_sum") == F.col("sum"))
-    sets = stored(cores(docs.join(lists, same)).distinct(), "cores")
-    alike = sets.groupBy("core").count().filter("count > 1").select("core")
-    listed = stored(strings(sets.join(alike, "core", "left_semi")), "strings")
+    sets = settled(cores(docs.join(lists, same)), "sets")
+    contents = settled(sets.groupBy("core", "content").agg(F.min(place).alias("first")), "set-contents")
+    alike = contents.groupBy("core").count().filter("count > 1").select("core")
+    later_sets = (sets.select("core", "content", "doc_id", "text_sum", "start", "strings")
+                  .join(contents, ["core", "content"]).filter(place != F.col("first"))
+                  .select("doc_id", "text_sum", "start", "strings"))
+    differing = contents.join(alike, "core", "left_semi")
+    listed = settled(strings(sets.join(differing, ["core", "content"]).filter(place == F.col("first"))), "strings")
     first = (listed.groupBy("string").agg(F.min(place).alias("first"), F.count("*").alias("n"))
              .filter("n > 1").select("string", "first"))
     single = (listed.join(first, "string").filter(place != F.col("first"))
               .select("doc_id", "text_sum", "start", F.lit(1).alias("strings")))
-    return later.unionByName(single)
+    parts = [settled(part, "ranges") for part in (later, later_sets, single)]  # one after the other, to need less disk
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featherlens.session import stored
+
 
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """The Parquet table `name` of a corpus directory."""
@@ -27,3 +29,14 @@ def free_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name = f"_{name}"
     return name
+
+
+def settled(df: DataFrame, name: str) -> DataFrame:
+    """`df` as a stored table, with a hint to the driver's JVM to collect its garbage.
+
+    Spark deletes the shuffle files behind a frame when the frame is collected; without the hint, the files of finished
+    steps may fill the disks for as long as a long job runs.
+    """
+    table = stored(df, name)
+    df.sparkSession.sparkContext._jvm.System.gc()
+    return table
