@@ -40,7 +40,9 @@ def attempt_log(runs: DataFrame) -> DataFrame:
     attempt), `first` (attempt number 1, if logged) and `yolo_error`.
     """
     log = runs.groupBy("path").agg(F.array_sort(F.collect_set(F.struct(*_ATTEMPT_FIELDS))).alias("log"))
-    errors = F.filter("log", lambda a: a["error_text"].isNotNull())
+    # An attempt that was logged again later counts once, by its last row.
+    last = F.filter("log", lambda a, k: ~F.get("log", k + 1)["attempt"].eqNullSafe(a["attempt"]))
+    errors = F.filter(last, lambda a: a["error_text"].isNotNull())
     final = F.element_at("log", -1)
     earlier = F.filter("log", lambda a: a["attempt"] < final["attempt"])
     firsts = F.filter("log", lambda a: a["attempt"] == 1)

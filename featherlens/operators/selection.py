@@ -21,13 +21,19 @@ def exact_ranks(df: DataFrame, column: str, ranks: list[int], buckets: int = 409
     """Values at the given 1-based ranks of the non-null `column` values in ascending order."""
     spark = df.sparkSession
     values = stored(df.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull()), "rank-values")
-    stats = values.agg(F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
-    n = stats["n"]
+    endless = float("inf")
+    finite = values.filter(F.abs("v") < endless)
+    stats = finite.agg(F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+    low, n = values.agg(F.count_if(F.col("v") == -endless), F.count("v")).first()
     out: dict[int, float] = {}
     for rank in ranks:
         if not 1 <= rank <= n:
             raise ValueError(f"rank {rank} outside 1..{n}")
-        out[rank] = _select(values, rank, stats["lo"], stats["hi"], 0, n, buckets, collect_limit, max_passes)
+        if low < rank <= low + stats["n"]:
+            out[rank] = _select(finite, rank - low, stats["lo"], stats["hi"], 0, stats["n"], buckets, collect_limit,
+                                max_passes)
+        else:
+            out[rank] = -endless if rank <= low else endless
     return out
 
 
@@ -41,8 +47,8 @@ def _select(values: DataFrame, rank: int, lo: float, hi: float, below: int, insi
         if inside <= collect_limit:
             vals = sorted(r["v"] for r in window.collect())
             return vals[rank - below - 1]
-        width = (hi - lo) / buckets
-        bucket = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)).cast("long"), F.lit(buckets - 1))
+        width = hi / buckets - lo / buckets  # hi - lo may be too large for a double
+        bucket = F.least(F.floor(F.col("v") / F.lit(width) - F.lit(lo / width)).cast("long"), F.lit(buckets - 1))
         hist = (window.groupBy(bucket.alias("b"))
                 .agg(F.count("v").alias("c"), F.min("v").alias("lo"), F.max("v").alias("hi"))
                 .orderBy("b").collect())

@@ -85,3 +85,14 @@ def test_latest_stage_order(spark):
     assert st.load_latest_stage(spark, final, b, a, schema).first().source_used == "stage_b"
     spark.createDataFrame([("p", 1, "dog", "ok", "t", "g", None)], schema).write.parquet(final)
     assert st.load_latest_stage(spark, final, b, a, schema).first().source_used == "final"
+
+
+def test_two_models_from_one_function_stay_apart(spark):
+    def speaking(language):
+        def load():
+            return lambda items: [f"{language}:{item}" for item in items]
+        return load
+
+    rows = spark.createDataFrame([("p", "x")], "path string, text string")
+    answers = [batch_inference(rows, "text", speaking(language), "string").first()["value"] for language in ("en", "pt")]
+    assert answers == ["en:x", "pt:x"]

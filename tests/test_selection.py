@@ -29,3 +29,14 @@ def test_ranks_match_sorting(spark, case):
 
 def test_median_of_nothing(spark):
     assert exact_median(spark.createDataFrame([(None,)], "x double"), "x") is None
+
+
+def test_median_with_infinities_and_huge_values(spark):
+    from pyspark.sql import functions as F
+
+    from featherlens.operators.selection import exact_median
+
+    ends = spark.createDataFrame([(float("inf"),), (float("-inf"),), (1.7e308,), (-1.7e308,)], "v double")
+    rows = spark.range(6001).select(F.col("id").cast("double").alias("v")).unionByName(ends)
+    assert exact_median(rows, "v") == 3000.0
+    assert exact_median(ends.filter("v > 1.8e307").unionByName(ends.filter("v = double('inf')")), "v") == float("inf")
