@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from featherlens.functions.paths import crop_path as crop_path_expr
 from featherlens.functions.paths import group_dir, image_filename, is_image_path, local_path, sub_dirs
@@ -22,6 +23,8 @@ from featherlens.operators import records as rec
 from featherlens.operators import reports as rp
 from featherlens.operators import sampling as smp
 from featherlens.operators import search as srch
+from featherlens.operators.backlog import backlog
+from featherlens.operators.posts import post_features
 from featherlens.operators.terms import group_terms
 from featherlens.operators.files import duplicate_files
 from featherlens.operators.layout import flatten_manifest
@@ -39,7 +42,7 @@ from featherlens.session import stored, work_dir
 from featherlens.sources import stage_tables as st
 from featherlens.sources.csv import read_metadata_csv, write_metadata_csv
 from featherlens.sources.files import export_crop_files
-from featherlens.tables import CorpusTables
+from featherlens.tables import CorpusTables, read_as_stored
 
 
 def _t(spark: SparkSession, base_dir: str) -> CorpusTables:
@@ -68,6 +71,18 @@ def _crops(t: CorpusTables, keep_pixels: bool) -> DataFrame:
     return crop_regions(scannable, det.kept_boxes(log, t.raw_detections), keep_pixels)
 
 
+def _stored_by_group(df: DataFrame, name: str) -> DataFrame:
+    """`df` written in one folder per group and read back.
+
+    The files keep the group too, since a folder name cannot tell an empty group from a missing one.
+    """
+    out = work_dir(df.sparkSession, name)
+    df.withColumn("stored_group", F.col("subreddit")).write.mode("overwrite").partitionBy("subreddit").parquet(out)
+    schema = StructType([*df.schema.fields, StructField("stored_group", StringType())])
+    table = df.sparkSession.read.schema(schema).parquet(out)
+    return table.withColumn("subreddit", F.col("stored_group")).select(*df.columns)
+
+
 def stage_b_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed records of the stored text-stage payloads (repeats kept)."""
     stored = _t(spark, base_dir).stage_dumps.filter(F.col("stage") == "b")
@@ -110,6 +125,18 @@ def preview(spark: SparkSession, base_dir: str, n: int = 50) -> DataFrame:
     return smp.preview(files, "path", n)
 
 
+def run_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Images that the next run still has to process, with the step at which each resumes."""
+    t = _t(spark, base_dir)
+    return backlog(t.image_files, t.detector_runs, t.raw_detections, t.record_embeddings)
+
+
+def virality_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each post's score and hour beside its image's features, stored by group."""
+    features = post_features(text_records(spark, base_dir), _t(spark, base_dir).post_metadata)
+    return _stored_by_group(features, "virality-features")
+
+
 def seeded_sample(spark: SparkSession, base_dir: str, n: int = 5, seed: int = 42) -> DataFrame:
     """A reproducible sample of n file paths, ranked by the MD5 of '<seed>:<path>'."""
     return smp.seeded_sample(_t(spark, base_dir).image_files.select("path"), "path", n, seed).select("rank", "path")
@@ -286,13 +313,7 @@ def single_pass_features(spark: SparkSession, base_dir: str, metadata_csv: str |
     The metadata path is accepted for compatibility and not read.
     """
     t = _t(spark, base_dir)
-    features = ex.single_pass_features(_inputs(t), t.ocr_tokens, t.record_embeddings)
-    out = work_dir(spark, "single-pass")
-    features.write.mode("overwrite").partitionBy("subreddit").parquet(out)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in features.schema.fields)
-    stored = spark.read.schema(schema).parquet(out)
-    # A group directory written as '' reads back as null; computed groups are never null.
-    return stored.withColumn("subreddit", F.coalesce("subreddit", F.lit(""))).select(*features.columns)
+    return _stored_by_group(ex.single_pass_features(_inputs(t), t.ocr_tokens, t.record_embeddings), "single-pass")
 
 
 def filter_detections(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -333,16 +354,8 @@ def color_profile_by_label(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- stored payloads and reports -------------------------------------------------------------------
 
 def postprocess_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Flatten the stored text-stage payloads: the stage table is stored by group and read back with a fixed
-    schema, flattened to typed records, and the record table is written by group. Returns the records."""
-
-    root = work_dir(spark, "postprocess")
-    stored = _t(spark, base_dir).stage_dumps.filter(F.col("stage") == "b")
-    st.write_partitioned(stored.select("path", "filename", "subreddit", "payload"), root + "/stage_b")
-    records = rec.explode_to_columns(st.read_partitioned(spark, root + "/stage_b", st.STORED_SCHEMA))
-    st.write_partitioned(records, root + "/final")
-    # The stored tables cannot tell a null group from an empty one; the records keep the source's value.
-    return stage_b_records(spark, base_dir)
+    """Flatten the stored text-stage payloads to typed records, store them by group and return the stored table."""
+    return _stored_by_group(stage_b_records(spark, base_dir), "postprocessed")
 
 
 def explode_to_columns(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -425,7 +438,7 @@ def stage_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def normalize_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every metadata column with its normalised name (fails on a collision)."""
-    return md.column_report(_t(spark, base_dir).post_metadata)
+    return md.column_report(read_as_stored(spark, base_dir, "post_metadata"))
 
 
 def prepare_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -435,7 +448,7 @@ def prepare_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def metadata_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Metadata row count, null file names and required columns (fails without filename)."""
-    return md.metadata_quality(_t(spark, base_dir).post_metadata)
+    return md.metadata_quality(read_as_stored(spark, base_dir, "post_metadata"))
 
 
 def join_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -547,14 +560,13 @@ def split_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ocr_with_metadata(spark: SparkSession, base_dir: str, metadata_csv: str | None = None) -> DataFrame:
-    """OCR table joined to metadata, written by group; returns the table as computed."""
+    """OCR table joined to metadata, written by group; returns the stored table."""
     t = _t(spark, base_dir)
     table = build_ocr_table(t.image_files, t.ocr_tokens, _metadata(spark, base_dir, metadata_csv))
-    out = work_dir(spark, "ocr-table")
-    table.drop("_matched").write.mode("overwrite").partitionBy("subreddit").parquet(out)
-    report_counts(spark.read.parquet(out))
     meta_cols = [c for c in table.columns if c not in OCR_TABLE_COLUMNS and c != "_matched"]
-    return table.select(*OCR_TABLE_COLUMNS, *meta_cols)
+    result = _stored_by_group(table.select(*OCR_TABLE_COLUMNS, *meta_cols), "ocr-table")
+    report_counts(result)
+    return result
 
 
 def ocr_audit(spark: SparkSession, base_dir: str) -> DataFrame:

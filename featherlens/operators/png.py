@@ -1,9 +1,9 @@
 """A small PNG reader for decoding image bytes inside Spark tasks.
 
 Spark's own `image` source decodes files on the JVM, but only from a path; image bytes that already sit
-in a table column need decoding in the task that holds them. This reader covers non-interlaced PNG
-(grey, grey+alpha, RGB, RGBA at 8 or 16 bits, palette at 8 bits) and returns pixels as BGR bytes, the
-layout the image source uses. Anything else, and any damaged file, gives None so that the caller can
+in a table column need decoding in the task that holds them. This reader covers every standard
+kind of PNG, interlaced or not, and returns pixels as BGR bytes, the layout the image source uses.
+Anything else, and any damaged file, gives None so that the caller can
 record a decode error instead of failing the task.
 """
 
@@ -16,6 +16,10 @@ import numpy as np
 
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 _CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+#: Bits per sample that each colour type allows.
+_DEPTHS = {0: (1, 2, 4, 8, 16), 2: (8, 16), 3: (1, 2, 4, 8), 4: (8, 16), 6: (8, 16)}
+#: First row, first column, row step and column step of each pass of an interlaced image.
+_PASSES = ((0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1))
 
 
 def _chunks(data: bytes):
@@ -39,36 +43,41 @@ def _chunks(data: bytes):
 
 
 def _unfilter(raw: np.ndarray, height: int, stride: int, bpp: int) -> np.ndarray:
+    """Undo the row filters. A value needs its left, upper and upper left neighbours, so all values of one diagonal
+    are worked out at once."""
     rows = raw[: height * (stride + 1)].reshape(height, stride + 1)
-    out = np.zeros((height, stride), dtype=np.uint8)
-    prev = np.zeros(stride, dtype=np.int32)
-    for y in range(height):
-        ftype = rows[y, 0]
-        line = rows[y, 1:].astype(np.int32)
-        if ftype == 0:
-            cur = line
-        elif ftype == 1:
-            cur = np.cumsum(line.reshape(-1, bpp), axis=0).reshape(-1) & 0xFF
-        elif ftype == 2:
-            cur = (line + prev) & 0xFF
-        elif ftype in (3, 4):
-            cur = np.zeros(stride, dtype=np.int32)
-            for x in range(0, stride, bpp):
-                left = cur[x - bpp:x] if x else np.zeros(bpp, dtype=np.int32)
-                up = prev[x:x + bpp]
-                if ftype == 3:
-                    pred = (left + up) >> 1
-                else:
-                    up_left = prev[x - bpp:x] if x else np.zeros(bpp, dtype=np.int32)
-                    p = left + up - up_left
-                    pa, pb, pc = np.abs(p - left), np.abs(p - up), np.abs(p - up_left)
-                    pred = np.where((pa <= pb) & (pa <= pc), left, np.where(pb <= pc, up, up_left))
-                cur[x:x + bpp] = (line[x:x + bpp] + pred) & 0xFF
-        else:
-            raise ValueError("unknown filter type")
-        out[y] = cur
-        prev = cur.astype(np.int32)
-    return out
+    kinds = rows[:, 0]
+    if kinds.max() > 4:
+        raise ValueError("unknown filter type")
+    if not kinds.any():
+        return rows[:, 1:]
+    width = stride // bpp
+    lines = rows[:, 1:].reshape(height, width, bpp)
+    out = np.zeros((height + 1, width + 1, bpp), dtype=np.int16)  # with an empty row above and column to the left
+    for diagonal in range(height + width - 1):
+        y = np.arange(max(0, diagonal - width + 1), min(height, diagonal + 1))
+        x = diagonal - y
+        left, up, corner = out[y + 1, x], out[y, x + 1], out[y, x]
+        by_left, by_up, by_corner = np.abs(up - corner), np.abs(left - corner), np.abs(left + up - 2 * corner)
+        nearest = np.where((by_left <= by_up) & (by_left <= by_corner), left, np.where(by_up <= by_corner, up, corner))
+        guess = np.choose(kinds[y][:, None], [np.zeros_like(left), left, up, (left + up) >> 1, nearest])
+        out[y + 1, x + 1] = (lines[y, x] + guess) & 0xFF
+    return out[1:, 1:].astype(np.uint8).reshape(height, stride)
+
+
+def _samples(raw: np.ndarray, height: int, width: int, channels: int, depth: int) -> tuple[np.ndarray, int]:
+    """(height x width x channels samples, bytes read); of 16-bit samples the high byte."""
+    stride = (width * channels * depth + 7) // 8
+    size = height * (stride + 1)
+    if raw.size < size:
+        raise ValueError("pixel data ends early")
+    lines = _unfilter(raw, height, stride, max(1, channels * depth // 8))
+    if depth == 16:
+        lines = lines.reshape(height, -1, 2)[:, :, 0]
+    elif depth < 8:
+        bits = np.unpackbits(lines, axis=1).reshape(height, -1, depth)
+        lines = (bits << np.arange(depth - 1, -1, -1, dtype=np.uint8)).sum(axis=2, dtype=np.uint8)[:, :width * channels]
+    return lines.reshape(height, width, channels), size
 
 
 def decode_png(data: bytes | None) -> tuple[int, int, bytes] | None:
@@ -89,25 +98,23 @@ def decode_png(data: bytes | None) -> tuple[int, int, bytes] | None:
         if header is None:
             return None
         width, height, depth, color, _, _, interlace = header
-        if interlace or color not in _CHANNELS or width == 0 or height == 0:
+        if interlace > 1 or depth not in _DEPTHS.get(color, ()) or width == 0 or height == 0:
             return None
         channels = _CHANNELS[color]
-        if depth not in (8, 16) or (color == 3 and depth != 8):
-            return None
-        bpp = channels * depth // 8
-        stride = width * bpp
         raw = np.frombuffer(zlib.decompress(b"".join(idat)), dtype=np.uint8)
-        if raw.size < height * (stride + 1):
-            return None
-        pix = _unfilter(raw, height, stride, bpp)
-        if depth == 16:
-            pix = pix.reshape(height, width * channels, 2)[:, :, 0]
-        pix = pix.reshape(height, width, channels)
+        pix = np.empty((height, width, channels), dtype=np.uint8)
+        for y, x, down, right in _PASSES if interlace else ((0, 0, 1, 1),):
+            part = pix[y::down, x::right]
+            if part.size:
+                part[:], size = _samples(raw, *part.shape, depth)
+                raw = raw[size:]
         if color == 3:
             if palette is None or int(pix.max()) >= len(palette):
                 return None
             rgb = palette[pix[:, :, 0]]
         elif color in (0, 4):
+            if depth < 8:
+                pix = pix * np.uint8(255 // (2**depth - 1))
             rgb = np.repeat(pix[:, :, :1], 3, axis=2)
         else:
             rgb = pix[:, :, :3]

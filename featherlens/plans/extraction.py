@@ -135,12 +135,14 @@ def text_stage(vision: DataFrame, crops: DataFrame, tokens: DataFrame, embedding
     """Stage B: crop text, whole-image text, the text to embed and the stored embedding for every vision record.
 
     `crops` is the crop store of the same run (it maps a record to the box's det_index). Row count equals
-    the input's; `repartition` spreads records before the model joins (0 or less skips it).
+    the input's; `repartition` is the least number of partitions that the finished texts are spread over, next to the
+    session's shuffle partitions (0 or less skips the spread).
     """
     v = vision.select(*VISION_COLUMNS)
-    v = v.repartition(repartition) if repartition and repartition > 0 else v
     v = v.join(crops.select("path", "detection_id", "det_index"), ["path", "detection_id"], "left")
     j = _add_text(v, tokens, embeddings)
+    if repartition and repartition > 0:
+        j = j.repartition(max(repartition, int(vision.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
     text = first_non_empty("ocr_text", "ocr_global_text", "label", "filename", basename("path"))
     return j.withColumn("embedding_text", text).select(*TEXT_COLUMNS)
 

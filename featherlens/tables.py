@@ -53,6 +53,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_as_stored(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read `<base_dir>/<name>.parquet` with the columns that the file itself has, for checks of its header."""
+    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+
+
 class CorpusTables:
     """Lazy accessors for the input tables in one directory."""
 

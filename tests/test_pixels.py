@@ -1,7 +1,9 @@
 """Pixel operators: the PNG reader against Spark's JVM image source, colour statistics against exact arithmetic."""
 
 import os
+import struct
 import tempfile
+import zlib
 from fractions import Fraction
 
 import numpy as np
@@ -142,3 +144,53 @@ def test_crops_follow_windows(spark, sf001):
         assert c["has_crop"] and list(c["crop_box"]) == win
         img = np.frombuffer(bytes(d["pixels"]), dtype=np.uint8).reshape(H, W, 3)
         assert bytes(c["crop"]) == img[win[1]:win[3], win[0]:win[2]].tobytes()
+
+
+def _png(pixels, depth, color, interlaced, kinds):
+    """A PNG of samples (height x width x channels), its rows filtered with the given filter types in turn."""
+    def chunk(name, body):
+        return struct.pack(">I", len(body)) + name + body + struct.pack(">I", zlib.crc32(name + body))
+
+    starts = [(0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1)]
+    data = b""
+    for y, x, down, right in starts if interlaced else [(0, 0, 1, 1)]:
+        part = pixels[y::down, x::right]
+        if not part.size:
+            continue
+        step = max(1, part.shape[2] * depth // 8)
+        above = None
+        for n, row in enumerate(part):
+            bits = "".join(f"{int(v):0{depth}b}" for v in row.ravel())
+            line = int(bits.ljust(-(-len(bits) // 8) * 8, "0"), 2).to_bytes(-(-len(bits) // 8), "big")
+            above = above or bytes(len(line))
+            kind = kinds[n % len(kinds)]
+            data += bytes([kind])
+            for i, v in enumerate(line):
+                a, b = line[i - step] if i >= step else 0, above[i]
+                c = above[i - step] if i >= step else 0
+                closest = min((a, b, c), key=lambda q: abs(a + b - c - q))
+                data += bytes([(v - (0, a, b, (a + b) // 2, closest)[kind]) % 256])
+            above = line
+    palette = chunk(b"PLTE", bytes(range(3 * 2**depth))) if color == 3 else b""
+    head = struct.pack(">IIBBBBB", pixels.shape[1], pixels.shape[0], depth, color, 0, 0, interlaced)
+    return b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", head) + palette + chunk(b"IDAT", zlib.compress(data)) + chunk(b"IEND", b"")
+
+
+def test_every_kind_of_png_matches_jvm_image_source(spark, tmp_path):
+    rng = np.random.default_rng(8)
+    made = {}
+    for color, channels, depths in ((0, 1, (1, 2, 4, 8)), (2, 3, (8,)), (3, 1, (1, 2, 4)), (6, 4, (8,))):
+        for depth in depths:
+            for interlaced in (0, 1):
+                for height, width in ((1, 1), (3, 2), (13, 11)):
+                    pixels = rng.integers(0, 2**depth, size=(height, width, channels))
+                    name = f"{color}-{depth}-{interlaced}-{height}.png"
+                    made[name] = _png(pixels, depth, color, interlaced, (4, 3, 2, 1, 0))
+                    (tmp_path / name).write_bytes(made[name])
+    rows = spark.read.format("image").load(str(tmp_path)).select("image.*").collect()
+    assert len(rows) == len(made)
+    for r in rows:
+        height, width, data = decode_png(made[os.path.basename(r.origin)])
+        theirs = np.frombuffer(bytes(r.data), dtype=np.uint8).reshape(r.height, r.width, r.nChannels)
+        ours = np.frombuffer(data, dtype=np.uint8).reshape(height, width, 3)
+        assert np.array_equal(ours, np.broadcast_to(theirs[:, :, :3], ours.shape)), r.origin
