@@ -2,15 +2,15 @@
 
 Words become templates first: numbers, capitalised names inside a sentence and units of measure are replaced by a
 placeholder of their kind. Runs of five template words are looked up by hash. A document holds an item if it has
-most of the item's runs and fills the placeholders consistently, so that one name of the item always stands for one
-name of the document.
+most of the item's runs, or a long unbroken part of the item, and fills the placeholders consistently, so that one name
+of the item always stands for one name of the document.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featherlens.llm.hashing import U, Words, text_slices, window_hashes
@@ -20,6 +20,8 @@ from featherlens.session import ship_package, stored
 RUN = 5
 #: Share of an item's runs that a document must have, and share of slots that must be filled consistently.
 COVERAGE = 0.8
+#: A part of an item counts by itself from so many words in a row.
+PART_WORDS = 13
 #: Hashes of item runs that are looked up in one pass over the documents (8 MB in each worker).
 LOOKED_UP_TOGETHER = 1_000_000
 
@@ -93,7 +95,8 @@ def document_hits(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
             text, hashes, values = template_runs(data, offsets)
             ids = hashes.view(np.int64)
             hit = np.flatnonzero(known[np.searchsorted(known, ids) % len(known)] == ids)
-            yield _runs(rows, ["doc_id", "key"], text[hit], hashes[hit], values[hit], hit)
+            yield _runs(rows, ["doc_id", "key"], text[hit], hashes[hit], values[hit],
+                        hit - np.searchsorted(text, text[hit]))
 
     return docs.select("doc_id", "key", "text").mapInArrow(
         hits, "doc_id long, key binary, nth int, run long, slots array<long>")
@@ -103,7 +106,8 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, coverage: float = COVER
     """Which documents hold which benchmark items: doc_id, key, item_id, coverage.
 
     `items` has item_id and text. `coverage` is the share of the item's distinct runs found in the document; only
-    matches that reach the asked share and fill at least 80% of their placeholders consistently are returned. Items of
+    matches that reach the asked share, or hold 13 words of the item in a row whatever share that is, and fill at least
+    80% of their placeholders consistently are returned. Items of
     fewer than five words and null texts match nothing. Rows that repeat a document or item are matched once. `key`
     stands for the document's text.
     """
@@ -123,12 +127,17 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, coverage: float = COVER
         return keyed.select("doc_id", "key", F.lit(None).cast("long").alias("item_id"),
                             F.lit(None).cast("double").alias("coverage")).limit(0)
     pair = ["doc_id", "key", "item_id"]
-    both = stored(hits.select("doc_id", "key", "run", "slots").distinct()
+    both = stored(hits.select("doc_id", "key", "nth", "run", "slots").distinct()
                   .join(runs.select("item_id", "run", F.col("slots").alias("item_slots")).distinct(), "run"), "matches")
     sizes = runs.groupBy("item_id").agg(F.countDistinct("run").alias("runs"))
-    covered = (both.groupBy(*pair).agg(F.countDistinct("run").alias("found")).join(sizes, "item_id")
-               .withColumn("coverage", F.col("found") / F.col("runs")).filter(F.col("coverage") >= coverage))
-    uses = (both.select(*pair, F.explode(F.arrays_zip("item_slots", "slots")).alias("slot"))
+    before = F.row_number().over(Window.partitionBy(*pair).orderBy("nth"))
+    parts = (both.select(*pair, "nth", "run").distinct().withColumn("part", F.col("nth") - before)
+             .groupBy(*pair, "part").agg(F.collect_set("run").alias("some"))
+             .groupBy(*pair).agg(F.max(F.size("some")).alias("longest"),
+                                 F.size(F.array_distinct(F.flatten(F.collect_list("some")))).alias("found")))
+    covered = (parts.join(sizes, "item_id").withColumn("coverage", F.col("found") / F.col("runs"))
+               .filter((F.col("coverage") >= coverage) | (F.col("longest") > PART_WORDS - RUN)))
+    uses = (both.drop("nth").distinct().select(*pair, F.explode(F.arrays_zip("item_slots", "slots")).alias("slot"))
             .filter("slot.item_slots <> 0").groupBy(*pair, "slot").count()
             .groupBy(*pair, "slot.item_slots").agg(F.max("count").alias("most"), F.sum("count").alias("uses"))
             .groupBy(*pair).agg((F.sum("most") / F.sum("uses")).alias("consistent")))

@@ -21,3 +21,12 @@ def test_finds_copies_and_new_values_but_no_other_text(spark, no_docs):
     assert kept.columns == docs.columns and {4, 5, 6} <= {r.doc_id for r in kept.collect()}
     assert benchmark_matches(no_docs, items).count() == 0
     assert drop_contaminated(docs, items.limit(0)).count() == len(DOCS)
+
+
+def test_finds_half_an_item(spark):
+    """Made-up texts around either half of a question, and one with short pieces of it."""
+    words = ITEMS[0][1].split()
+    docs = spark.createDataFrame([(1, "Some text before. " + " ".join(words[:14])), (2, " ".join(words[-14:]) + " and more"),
+                                  (3, " ".join(words[:8]) + " but then " + " ".join(words[12:20]))], "doc_id long, text string")
+    items = spark.createDataFrame(ITEMS, "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in benchmark_matches(docs, items).collect()} == {(1, 1), (2, 1)}
