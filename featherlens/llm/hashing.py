@@ -96,12 +96,12 @@ class Words:
     """The words of a slice of texts: runs of letters and digits, any non-ASCII character counting as a letter.
 
     starts, ends: byte ranges; text: index of the text that each word belongs to; first: n + 1 offsets of the
-    texts in the word list; hashes: of the lower-case words.
+    texts in the word list; hashes: of the lower-case words. Other `word_bytes` and another `fold` give other words.
     """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray = WORD_BYTES, fold=lower):
         inside = np.zeros(len(data) + 2, dtype=bool)
-        inside[1:-1] = WORD_BYTES[data]
+        inside[1:-1] = word_bytes[data]
         starts = inside[1:-1] & ~inside[:-2]
         ends = inside[1:-1] & ~inside[2:]
         edges = offsets[1:-1]
@@ -112,7 +112,7 @@ class Words:
         self.ends = np.flatnonzero(ends) + 1
         self.first = np.searchsorted(self.starts, offsets)
         self.text = np.repeat(np.arange(len(offsets) - 1), np.diff(self.first))
-        self.lower = lower(data)
+        self.lower = fold(data)
         self.running = running_hash(self.lower)
         self.hashes = range_hash(self.running, self.starts, self.ends)
 
