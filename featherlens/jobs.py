@@ -77,7 +77,7 @@ def _stored_by_group(df: DataFrame, name: str) -> DataFrame:
     The files keep the group too, since a folder name cannot tell an empty group from a missing one.
     """
     out = work_dir(df.sparkSession, name)
-    df.withColumn("stored_group", F.col("subreddit")).write.mode("overwrite").partitionBy("subreddit").parquet(out)
+    st.write_partitioned(df.withColumn("stored_group", F.col("subreddit")), out)
     schema = StructType([*df.schema.fields, StructField("stored_group", StringType())])
     table = df.sparkSession.read.schema(schema).parquet(out)
     return table.withColumn("subreddit", F.col("stored_group")).select(*df.columns)

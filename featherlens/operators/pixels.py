@@ -83,7 +83,8 @@ def color_stats(crop: np.ndarray) -> dict[str, float]:
     }
 
 
-def _clamp(bbox, width: int, height: int):
+def clamped_box(bbox, width: int, height: int) -> list[int] | None:
+    """The part of a box inside the image; None if nothing of it is."""
     if bbox is None or len(bbox) != 4 or any(c is None for c in bbox):
         return None
     x1, y1, x2, y2 = (int(c) for c in bbox)
@@ -117,7 +118,7 @@ def _crop_batches(keep_pixels: bool, carry: tuple[str, ...]):
                         for c in _CROP_COLUMNS:
                             out[c].append(None)
                         continue
-                    window = _clamp(box["bbox"], width, height) if decoded is not None else None
+                    window = clamped_box(box["bbox"], width, height) if decoded is not None else None
                     out["image_width"].append(width if decoded is not None else None)
                     out["image_height"].append(height if decoded is not None else None)
                     out["has_crop"].append(window is not None)

@@ -11,8 +11,11 @@ GROUP_COLUMN = "subreddit"
 
 
 def write_partitioned(df: DataFrame, path: str, group_col: str = GROUP_COLUMN) -> None:
-    """Overwrite `path` with Parquet, one directory per group value ('' and null share the default one)."""
-    df.write.mode("overwrite").partitionBy(group_col).parquet(path)
+    """Overwrite `path` with Parquet, one directory per group value ('' and null share the default one).
+
+    Rows are gathered by group first, so a group gets few files; Spark splits the share of a large group over tasks.
+    """
+    df.hint("rebalance", group_col).write.mode("overwrite").partitionBy(group_col).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: str) -> DataFrame:
