@@ -24,11 +24,13 @@ from featherlens.operators import reports as rp
 from featherlens.operators import sampling as smp
 from featherlens.operators import search as srch
 from featherlens.operators.backlog import backlog
-from featherlens.operators.posts import post_features
+from featherlens.operators.posts import matched_posts
 from featherlens.operators.terms import group_terms
+from featherlens.operators.themes import theme_clusters as cluster_themes
+from featherlens.operators.virality import fit_virality, is_test_post, score_factors
 from featherlens.operators.files import duplicate_files
 from featherlens.operators.layout import flatten_manifest
-from featherlens.operators.merge import distinct_records, upsert_by_path
+from featherlens.operators.merge import distinct_records, merge_into_table
 from featherlens.operators.pixels import COLOR_FIELDS, crop_regions
 from featherlens.operators.pixels import decode_images as decode_images_op
 from featherlens.operators.projection import pca_embeddings as project_embeddings
@@ -132,9 +134,35 @@ def run_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def virality_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each post's score and hour beside its image's features, stored by group."""
-    features = post_features(text_records(spark, base_dir), _t(spark, base_dir).post_metadata)
-    return _stored_by_group(features, "virality-features")
+    """Each post's score and hour beside its image's features, stored by group.
+
+    Posts whose score is not usable go to a table of their own.
+    """
+    features = stored(matched_posts(text_records(spark, base_dir), _t(spark, base_dir).post_metadata), "post-features")
+    st.write_partitioned(features.filter("score is null"), work_dir(spark, "posts-without-score"))
+    return _stored_by_group(features.filter("score is not null"), "virality-features")
+
+
+def virality_factors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The image, text and time features ranked by how strongly each goes with a post's score."""
+    return score_factors(virality_features(spark, base_dir))
+
+
+def virality_chances(posts: DataFrame) -> DataFrame:
+    """Train a model of what goes viral on `posts`, save it, and score the posts that it has not seen."""
+    fitted = fit_virality(posts, work_dir(posts.sparkSession, "virality-model") + "/model")
+    tested = fitted.probabilities(posts.filter(is_test_post()))
+    viral = F.coalesce(F.col("score") > F.lit(fitted.viral_above), F.lit(False))
+    return tested.select("path", "filename", viral.alias("viral"), "probability")
+
+
+def theme_clusters(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
+    """All records grouped into themes by the meaning of their text; also writes how the themes spread over the groups."""
+    found = stored(cluster_themes(_t(spark, base_dir).record_embeddings, k).withColumn("subreddit", group_dir("path")),
+                   "theme-records")
+    (found.groupBy("cluster", "subreddit").agg(F.count("*").alias("records"))
+     .write.mode("overwrite").parquet(work_dir(spark, "themes-by-group")))
+    return found.select("path", "detection_id", "subreddit", "cluster", "distance")
 
 
 def seeded_sample(spark: SparkSession, base_dir: str, n: int = 5, seed: int = 42) -> DataFrame:
@@ -589,15 +617,13 @@ def two_stage_run(spark: SparkSession, base_dir: str, skip_stage_a: bool = False
 
 def upsert_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge the text-stage records into the stored final table built from the stored payloads."""
-    cols = ["path", "detection_id", "label", "status"]
-    out = work_dir(spark, "upsert")
-    existing = distinct_records(stage_b_records(spark, base_dir))
-    existing.write.mode("overwrite").parquet(out + "/v0")
-    stored = spark.read.parquet(out + "/v0").select(*cols)
-    new = text_records(spark, base_dir).select(*cols)
-    merged = upsert_by_path(stored, new)
-    merged.write.mode("overwrite").parquet(out + "/v1")
-    return spark.read.parquet(out + "/v1").select(*cols, "source")
+    columns = ["path", "detection_id", "label", "status", "subreddit"]
+    table = work_dir(spark, "feature-table") + "/records"
+    existing = distinct_records(stage_b_records(spark, base_dir)).withColumn("subreddit", group_dir("path"))
+    st.write_partitioned(existing.select(*columns, F.lit("existing").alias("source")), table)
+    merge_into_table(table, text_records(spark, base_dir).select(*columns))
+    schema = "path string, detection_id int, label string, status string, source string, subreddit string"
+    return st.read_partitioned(spark, table, schema).drop("subreddit")
 
 
 def pca_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:

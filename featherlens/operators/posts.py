@@ -36,14 +36,19 @@ def image_features(records: DataFrame, size: int = EMBEDDING_SIZE) -> DataFrame:
 
 
 def post_features(records: DataFrame, posts: DataFrame) -> DataFrame:
-    """One row per image and post of the same file name whose score is usable; repeated posts count once.
+    """The rows of `matched_posts` whose score is usable."""
+    return matched_posts(records, posts).filter("score is not null")
 
-    posted_hour is in UTC, null without a usable time.
+
+def matched_posts(records: DataFrame, posts: DataFrame) -> DataFrame:
+    """One row per image and post of the same file name; repeated posts count once.
+
+    score is null where the post's is not a number, and posted_hour, in UTC, without a usable time.
     """
     seconds = F.when(F.col("created_utc").rlike(r"^[0-9]{1,10}\z"), F.col("created_utc")).try_cast("long")
     scored = posts.distinct().select(
         "filename", post_score("score").alias("score"),
-        F.floor(seconds % 86400 / 3600).cast("int").alias("posted_hour")).filter(F.col("score").isNotNull())
+        F.floor(seconds % 86400 / 3600).cast("int").alias("posted_hour"))
     return image_features(records).join(scored, "filename").select(
         "path", "subreddit", "filename", "score", "posted_hour", "detections", "persons", "faces", "h_mean", "s_mean",
         "v_mean", "text_length", "embedding")
