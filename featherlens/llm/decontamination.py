@@ -1,6 +1,6 @@
 """Finding benchmark items in documents, even with other numbers, names or units.
 
-Words become templates first: numbers, capitalised names inside a sentence and units of measure are replaced by a
+Words become templates first: numbers, capitalised words and units of measure are replaced by a
 placeholder of their kind. Runs of five template words are looked up by hash. A document holds an item if it has
 most of the item's runs, or a long unbroken part of the item, and fills the placeholders consistently, so that one name
 of the item always stands for one name of the document.
@@ -13,11 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from featherlens.llm.hashing import U, Words, text_slices, window_hashes
+from featherlens.llm.hashing import U, Words, range_hash, text_slices, window_hashes
 from featherlens.llm.tables import read, text_key, texts
 from featherlens.session import ship_package, stored
 
 RUN = 5
+#: Words that a run must have besides its placeholders.
+LEAST_FIXED = 2
 #: Share of an item's runs that a document must have, and share of slots that must be filled consistently.
 COVERAGE = 0.8
 #: A part of an item counts by itself from so many words in a row.
@@ -43,28 +45,34 @@ NUMBER, NAME, UNIT = U(1), U(2), U(3)
 
 
 def template_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text index, hash, slot values) of every run of five template words; a value is 0 where no placeholder is."""
+    """(text index, hash, slot values) of every run of five template words; a value is 0 where no placeholder is.
+
+    Any capitalised word may be a name, also the first of a sentence, so a word's kind never depends on its surroundings.
+    A number with separators is one word. Runs with too few words besides their placeholders say little; they keep
+    all their words, and only a verbatim copy has them too.
+    """
     words = Words(data, offsets)
-    n = len(words.starts)
+    digits = data[words.starts] - 48 < 10 if len(words.starts) else np.zeros(0, bool)
+    more = np.zeros(len(words.starts), dtype=bool)
+    more[1:] = (digits[1:] & digits[:-1] & (words.starts[1:] - words.ends[:-1] == 1) & (words.text[1:] == words.text[:-1])
+                & np.isin(data[np.minimum(words.ends[:-1], len(data) - 1)], np.frombuffer(b".,", np.uint8)))
+    first = np.flatnonzero(~more)
+    n = len(first)
     if n < RUN:
         return np.zeros(0, np.int64), np.zeros(0, U), np.zeros((0, RUN), U)
-    stops = np.concatenate([[0], np.cumsum(np.isin(data, np.frombuffer(b".!?:\n", np.uint8)))])
-    opens = np.ones(n, dtype=bool)  # the first word of a text or sentence says nothing by its capital
-    opens[1:] = (stops[words.starts[1:]] > stops[words.ends[:-1]]) | (words.text[1:] != words.text[:-1])
-    initial = data[words.starts]
-    capital = words.lower[words.starts] != initial
-    capital |= (initial == 0xC3) & (words.lower[np.minimum(words.starts + 1, len(data) - 1)]
-                                    != data[np.minimum(words.starts + 1, len(data) - 1)])
-    codes = words.hashes.copy()
-    kinds = (((initial >= 48) & (initial <= 57), NUMBER), (capital & ~opens, NAME),
-             (UNIT_HASHES[np.searchsorted(UNIT_HASHES, words.hashes) % len(UNIT_HASHES)] == words.hashes, UNIT))
-    slot = np.zeros(n, dtype=bool)
-    for found, kind in kinds:
-        codes[found & ~slot] = kind
-        slot |= found
-    values = np.where(slot, words.hashes, U(0))
-    whole = np.flatnonzero(words.text[:n - RUN + 1] == words.text[RUN - 1:])
-    return words.text[whole], window_hashes(codes, RUN)[whole], values[whole[:, None] + np.arange(RUN)]
+    starts, text = words.starts[first], words.text[first]
+    plain = range_hash(words.running, starts, words.ends[np.append(first[1:], len(more)) - 1])
+    initial = data[starts]
+    second = np.minimum(starts + 1, len(data) - 1)
+    capital = (words.lower[starts] != initial) | ((initial == 0xC3) & (words.lower[second] != data[second]))
+    unit = UNIT_HASHES[np.searchsorted(UNIT_HASHES, plain) % len(UNIT_HASHES)] == plain
+    codes = np.select([digits[first], capital, unit], [NUMBER, NAME, UNIT], plain)
+    slot = codes != plain
+    whole = np.flatnonzero(text[:n - RUN + 1] == text[RUN - 1:])
+    values = np.where(slot, plain, U(0))[whole[:, None] + np.arange(RUN)]
+    verbatim = (values != 0).sum(axis=1) > RUN - LEAST_FIXED
+    values[verbatim] = 0
+    return text[whole], np.where(verbatim, window_hashes(plain, RUN)[whole], window_hashes(codes, RUN)[whole]), values
 
 
 def _runs(rows: pa.RecordBatch, keys: list[str], text, hashes, values, nth) -> pa.RecordBatch:

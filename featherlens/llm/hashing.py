@@ -92,8 +92,32 @@ def lower(data: np.ndarray) -> np.ndarray:
     return data + (upper.view(np.uint8) << 5)
 
 
+#: Characters that are words by themselves, as their scripts put no spaces between words: Thai to Tibetan, Burmese, Khmer,
+#: kana and Chinese characters.
+UNSPACED = ((0x0E00, 0x0FFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF),
+            (0xF900, 0xFAFF))
+#: Spaces, punctuation and symbols outside ASCII: Latin-1, general, arrows to dingbats, Chinese and full-width ones.
+DIVIDING = ((0x0080, 0x00BF), (0x2000, 0x206F), (0x2190, 0x2BFF), (0x3000, 0x303F), (0xFE30, 0xFE4F), (0xFF00, 0xFF0F),
+            (0xFF1A, 0xFF20), (0xFF3B, 0xFF40), (0xFF5B, 0xFF65))
+
+
+def wide_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(first byte, code point) of the characters of two bytes below U+00C0 and of all those of three bytes."""
+    two, three = np.flatnonzero(data == 0xC2), np.flatnonzero((data & 0xF0) == 0xE0)
+    code = lambda at, k: data[at + k].astype(np.int64) & 0x3F
+    return (np.concatenate([two, three]),
+            np.concatenate([0x80 | code(two, 1), (data[three].astype(np.int64) & 0x0F) << 12 | code(three, 1) << 6 | code(three, 2)]))
+
+
+def _among(codes: np.ndarray, ranges) -> np.ndarray:
+    return np.any([(codes >= first) & (codes <= last) for first, last in ranges], axis=0)
+
+
 class Words:
-    """The words of a slice of texts: runs of letters and digits, any non-ASCII character counting as a letter.
+    """The words of a slice of texts: runs of letters and digits.
+
+    Characters of scripts without spaces are words by themselves. Other non-ASCII characters count as letters, except for
+    punctuation and symbols.
 
     starts, ends: byte ranges; text: index of the text that each word belongs to; first: n + 1 offsets of the
     texts in the word list; hashes: of the lower-case words. Other `word_bytes` and another `fold` give other words.
@@ -102,8 +126,20 @@ class Words:
     def __init__(self, data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray = WORD_BYTES, fold=lower):
         inside = np.zeros(len(data) + 2, dtype=bool)
         inside[1:-1] = word_bytes[data]
+        alone = np.zeros(0, dtype=np.int64)
+        if word_bytes is WORD_BYTES and (data >= 0xC2).any():
+            at, codes = wide_characters(data)
+            divides = _among(codes, DIVIDING)
+            for k in range(3):
+                inside[1 + at[divides & (codes >= (0x800 if k == 2 else 0))] + k] = False
+            alone = at[_among(codes, UNSPACED)]
         starts = inside[1:-1] & ~inside[:-2]
         ends = inside[1:-1] & ~inside[2:]
+        if len(alone):
+            starts[alone] = ends[alone + 2] = True
+            after, before = alone[alone + 3 < len(data)] + 3, alone[alone > 0] - 1
+            starts[after] |= inside[1:-1][after]
+            ends[before] |= inside[1:-1][before]
         edges = offsets[1:-1]
         edges = edges[(edges > 0) & (edges < len(data))]
         starts[edges] |= inside[1:-1][edges]

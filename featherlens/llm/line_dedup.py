@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featherlens.llm.hashing import U, Words, mix, range_hash, running_hash, text_slices
+from featherlens.llm.hashing import BASE, U, Words, mix, powers, range_hash, running_hash, text_slices
 from featherlens.llm.tables import read, text_key, texts
 from featherlens.session import ship_package, stored
 
@@ -58,14 +58,16 @@ def line_windows(docs: DataFrame, run_words: int) -> DataFrame:
             hashes = range_hash(running_hash(data), starts, ends) ^ mix((ends - starts + 1).astype(U))
             first = np.searchsorted(text, np.arange(len(offsets)))
             line, size = run_bounds(count, first, text, run_words)
-            low, content = hashes[line].copy(), mix(hashes[line])
-            longer, k = np.flatnonzero(size > 1), 1
+            sums = np.concatenate([np.zeros(1, U), np.cumsum(hashes * powers(BASE, len(hashes)))])
+            content = range_hash(sums, line, line + size)
+            # The fingerprint is the least hash of the lines with words: few in a window, however many others it has.
+            full = np.flatnonzero(count)
+            at, stop = np.searchsorted(full, line), np.searchsorted(full, line + size)
+            low, longer = hashes[full[at]] if len(full) else hashes[line], np.flatnonzero(stop - at > 1)
             while len(longer):
-                more = hashes[line[longer] + k]
-                low[longer] = np.minimum(low[longer], more)
-                content[longer] = mix(content[longer] * U(31) + more)
-                k += 1
-                longer = longer[size[longer] > k]
+                at[longer] += 1
+                low[longer] = np.minimum(low[longer], hashes[full[at[longer]]])
+                longer = longer[stop[longer] - at[longer] > 1]
             owner = pa.array(text[line])
             yield pa.record_batch([
                 rows.column(0).take(owner), rows.column(1).take(owner),
@@ -119,9 +121,13 @@ def without_lines(text: pd.Series, runs: pd.Series) -> pd.DataFrame:
             kept.append(None)
             removed.append(None)
             continue
-        gone = {line for run in found for line in range(run["line"], run["line"] + run["lines"])}
-        kept.append("\n".join(line for k, line in enumerate(whole.split("\n")) if k not in gone))
-        removed.append(len(gone))
+        lines, left, upto = whole.split("\n"), [], 0
+        for run in sorted(found, key=lambda run: run["line"]):
+            left += lines[upto:run["line"]]
+            upto = max(upto, run["line"] + run["lines"])
+        left += lines[upto:]
+        kept.append("\n".join(left))
+        removed.append(len(lines) - len(left))
     return pd.DataFrame({"text": kept, "removed": pd.array(removed, dtype="Int32")})
 
 

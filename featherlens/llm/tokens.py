@@ -57,33 +57,41 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class KnownHashes:
-    """An open-addressing table from 64-bit hashes to numbers, read and filled by whole arrays."""
+    """An open-addressing table from 64-bit hashes to numbers, read and filled by whole arrays. It grows as it fills up."""
 
-    def __init__(self):
-        self.keys = np.zeros(_SLOTS, dtype=U)
-        self.values = np.zeros(_SLOTS, dtype=np.int32)
+    def __init__(self, slots: int = _SLOTS):
+        self.keys = np.zeros(slots, dtype=U)
+        self.values = np.zeros(slots, dtype=np.int32)
+        self.used = 0
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The number of each key, or -1."""
         out = np.full(len(keys), -1, dtype=np.int64)
-        slot, left = (keys & U(_SLOTS - 1)).astype(np.int64), np.arange(len(keys))
+        last = len(self.keys) - 1
+        slot, left = (keys & U(last)).astype(np.int64), np.arange(len(keys))
         while len(left):
             there = self.keys[slot]
             hit = there == keys[left]
             out[left[hit]] = self.values[slot[hit]]
             on = ~hit & (there != 0)
-            left, slot = left[on], (slot[on] + 1) & (_SLOTS - 1)
+            left, slot = left[on], (slot[on] + 1) & last
         return out
 
     def add(self, keys: np.ndarray, values: np.ndarray) -> None:
         """Distinct keys that are not in the table yet."""
-        slot = (keys & U(_SLOTS - 1)).astype(np.int64)
+        if 2 * (self.used + len(keys)) > len(self.keys):
+            old = self.keys != 0
+            keys, values = np.concatenate([self.keys[old], keys]), np.concatenate([self.values[old], values])
+            self.__init__(1 << (4 * len(keys)).bit_length())
+        self.used += len(keys)
+        last = len(self.keys) - 1
+        slot = (keys & U(last)).astype(np.int64)
         while len(keys):
             free = np.flatnonzero(self.keys[slot] == 0)
             self.keys[slot[free]] = keys[free]
             self.values[slot[free]] = values[free]
             placed = self.keys[slot] == keys
-            keys, values, slot = keys[~placed], values[~placed], (slot[~placed] + 1) & (_SLOTS - 1)
+            keys, values, slot = keys[~placed], values[~placed], (slot[~placed] + 1) & last
 
 
 class PieceEncoder:

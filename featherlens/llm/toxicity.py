@@ -95,6 +95,15 @@ def windows(word: bytes) -> list[bytes]:
     return [word[k:k + LONGEST_WORD] for k in range(0, max(len(word) - half, 1), half)]
 
 
+def closest_windows(words: list[bytes], codes: np.ndarray, norms: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """How close each word comes to a landmark, and the piece of the word that does."""
+    pieces = [windows(word) for word in words]
+    near = similarity([p for ps in pieces for p in ps], codes, norms).max(axis=1)
+    first = np.cumsum([0, *map(len, pieces)])
+    best = [a + int(near[a:b].argmax()) for a, b in zip(first[:-1], first[1:], strict=True)]
+    return near[best], [pieces[k][at - first[k]] for k, at in enumerate(best)]
+
+
 @dataclass
 class ToxicityModel:
     """A fitted model; plain arrays of a few kilobytes, so it travels with a task."""
@@ -208,15 +217,17 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     codes, norms = _landmark_codes(landmarks)
 
     def witnesses(batches):
-        scorer = WordScorer(lambda words: similarity([w[:LONGEST_WORD] for w in words], codes, norms).max(axis=1), 0.0)
+        scorer = WordScorer(lambda words: closest_windows(words, codes, norms)[0], 0.0)
         for rows, data, offsets in text_slices(batches):
             _, (text, values, starts, ends, lower) = scorer.best(data, offsets)
             order = np.lexsort((-values, text))
             edges = np.searchsorted(text, np.arange(len(offsets)))
             for k, label in enumerate(rows.column(rows.schema.get_field_index("toxic")).to_pylist()):
                 top = order[edges[k]:edges[k + 1]][:WITNESSES]
-                yield pa.record_batch({"toxic": pa.array([label], pa.int32()), "words": pa.array(
-                    [[lower[starts[i]:ends[i]].tobytes().translate(None, MARKS)[:LONGEST_WORD] for i in top]], pa.list_(pa.binary()))})
+                found = [lower[starts[i]:ends[i]].tobytes().translate(None, MARKS) for i in top]
+                pieces = closest_windows(found, codes, norms)[1] if found else []
+                yield pa.record_batch({"toxic": pa.array([label], pa.int32()),
+                                       "words": pa.array([pieces], pa.list_(pa.binary()))})
 
     bags = sample.mapInArrow(witnesses, "toxic int, words array<binary>").toPandas()
     bags = [(int(label), [bytes(w) for w in words]) for label, words in zip(bags["toxic"], bags["words"], strict=True)]

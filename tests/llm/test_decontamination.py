@@ -1,4 +1,6 @@
-from featherlens.llm.decontamination import benchmark_matches, drop_contaminated
+import numpy as np
+
+from featherlens.llm.decontamination import benchmark_matches, drop_contaminated, template_runs
 
 #: Made-up questions.
 ITEMS = [(1, "A train leaves the station where Anna waits at 40 km per hour and Anna boards it after 15 minutes of waiting"),
@@ -30,3 +32,25 @@ def test_finds_half_an_item(spark):
                                   (3, " ".join(words[:8]) + " but then " + " ".join(words[12:20]))], "doc_id long, text string")
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in benchmark_matches(docs, items).collect()} == {(1, 1), (2, 1)}
+
+
+#: Made-up questions whose copies have other names and numbers, also where a sentence starts.
+TOM = "Tom has 5 apples. Tom eats 2 apples. How many apples does Tom have"
+TRAIN = "A shop sells 40 loaves a day and each loaf costs 6 coins so how much does the shop earn in 7 days"
+
+
+def test_finds_questions_with_other_names_and_numbers(spark):
+    items = spark.createDataFrame([(1, TOM), (2, TRAIN)], "item_id long, text string")
+    docs = spark.createDataFrame([
+        (1, TOM.replace("Tom", "Sara")), (2, TRAIN.replace("40", "1,500").replace("6 ", "3.5 ")),
+        (3, "Sara has a garden. Tom eats early. How many people does it take to pick apples in autumn"),
+        (4, TRAIN.replace("loaves", "shoes").replace("loaf", "pair").replace("shop", "maker"))], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in benchmark_matches(docs, items).collect()} == {(1, 1), (2, 2)}
+
+
+def test_a_page_of_numbers_matches_no_other_numbers():
+    numbers = " ".join(str(k) for k in range(4000)).encode()
+    data = np.frombuffer(numbers + b"7 8 9 10 11 90 91 92", np.uint8)
+    text, runs, values = template_runs(data, np.array([0, len(numbers), len(data)]))
+    assert not values.any() and len(set(runs[text == 0])) == 3996
+    assert len(set(runs[text == 0]) & set(runs[text == 1])) == 1

@@ -36,3 +36,19 @@ def test_odd_rows(odd_docs, no_docs):
     assert rows[2].text is None and rows[3].text == "" and rows[5].text == "" and rows[5].n_removed_lines == 1
     assert rows[1].n_removed_lines == 0 and rows[8].text == "12 apples\n12 apples"
     assert drop_repeated_lines(no_docs).count() == 0
+
+
+def test_many_blank_lines(spark):
+    """Made-up texts with 200,000 blank lines each; the work grows with their number, not with its square."""
+    lines = "\n" * 200_000
+    docs = spark.createDataFrame([(1, f"first words{lines}a line of at least eight words stands here alone"),
+                                  (2, f"other words{lines}a line of at least eight words stands here alone\nend")],
+                                 "doc_id long, text string")
+    got = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
+    assert got[1].endswith("alone") and got[2].startswith("other words") and got[2].endswith("end") and "alone" not in got[2]
+
+
+def test_a_repeated_line_without_spaces(spark):
+    line = "今天天气很好我们去公园散步吧"
+    docs = spark.createDataFrame([(1, f"甲\n{line}"), (2, f"乙丙\n{line}\n丁")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()} == {1: f"甲\n{line}", 2: "乙丙\n丁"}
