@@ -67,10 +67,10 @@ def _scannable_kept(t: CorpusTables) -> DataFrame:
     return det.kept_boxes(log, t.raw_detections)
 
 
-def _crops(t: CorpusTables, keep_pixels: bool) -> DataFrame:
+def _crops(t: CorpusTables, keep_pixels: bool = False, colors: bool = False) -> DataFrame:
     scannable = t.image_files.filter(is_image_path("path"))
     log = det.attempt_log(t.detector_runs).join(scannable.select("path"), "path", "left_semi")
-    return crop_regions(scannable, det.kept_boxes(log, t.raw_detections), keep_pixels)
+    return crop_regions(scannable, det.kept_boxes(log, t.raw_detections), keep_pixels, colors=colors)
 
 
 def _stored_by_group(df: DataFrame, name: str) -> DataFrame:
@@ -244,18 +244,18 @@ def approx_confidence_quantiles(spark: SparkSession, base_dir: str) -> DataFrame
 
 def crop_regions_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every kept box of a scannable image cut out of its decoded image (window and BGR pixels)."""
-    return _crops(_t(spark, base_dir), True).select("path", "detection_id", "has_crop", "crop_box", "crop")
+    return _crops(_t(spark, base_dir), keep_pixels=True).select("path", "detection_id", "has_crop", "crop_box", "crop")
 
 
 def color_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Colour statistics of every crop: RGB means and deviations, HSV means on the 8-bit scale."""
-    crops = _crops(_t(spark, base_dir), False)
+    crops = _crops(_t(spark, base_dir), colors=True)
     return crops.filter(F.col("has_crop")).select("path", "detection_id", *COLOR_FIELDS)
 
 
 def crop_path(spark: SparkSession, base_dir: str, crops_root: str = ex.DEFAULT_CROPS_ROOT) -> DataFrame:
     """The crop file name of every kept box (null when the box has no crop)."""
-    crops = _crops(_t(spark, base_dir), False)
+    crops = _crops(_t(spark, base_dir))
     return crops.select("path", "detection_id",
                         F.when(F.col("has_crop"), crop_path_expr("path", "detection_id", crops_root)).alias("crop_path"))
 
@@ -263,7 +263,7 @@ def crop_path(spark: SparkSession, base_dir: str, crops_root: str = ex.DEFAULT_C
 def face_emotions(spark: SparkSession, base_dir: str) -> DataFrame:
     """First-face emotion scores, dominant emotion and error flag of every box with a crop."""
     t = _t(spark, base_dir)
-    return fc.face_emotions(_crops(t, False), t.face_scores)
+    return fc.face_emotions(_crops(t), t.face_scores)
 
 
 def dominant_emotion(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -293,7 +293,7 @@ def ocr_images(spark: SparkSession, base_dir: str) -> DataFrame:
 def ocr_crops(spark: SparkSession, base_dir: str) -> DataFrame:
     """Crop OCR text of every kept box ('' without crop or text)."""
     t = _t(spark, base_dir)
-    return ocr.ocr_crops(_crops(t, False), t.ocr_tokens)
+    return ocr.ocr_crops(_crops(t), t.ocr_tokens)
 
 
 def ocr_token_confidence(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -98,10 +98,24 @@ _CROP_COLUMNS = ("image_width", "image_height", "has_crop", "crop_box", "crop_wi
                  *COLOR_FIELDS)
 
 
-def _crop_batches(keep_pixels: bool, carry: tuple[str, ...]):
+#: Bytes of crops that a task gathers before it hands them on.
+CHUNK_BYTES = 32 << 20
+
+
+def _crop_batches(keep_pixels: bool, carry: tuple[str, ...], colors: bool):
+    columns = ("path", "detection_id", "det_index", "bbox", *carry, *_CROP_COLUMNS)
+
+    def framed(out: dict[str, list]) -> pd.DataFrame:
+        frame = {c: pd.Series(v, dtype=object) for c, v in out.items()}
+        for c in ("detection_id", "det_index", "image_width", "image_height", "crop_width", "crop_height"):
+            frame[c] = pd.array(out[c], dtype="Int32")
+        for c in COLOR_FIELDS:
+            frame[c] = pd.Series(out[c], dtype="float64")
+        return pd.DataFrame(frame)
+
     def crop_batches(batches):
         for pdf in batches:
-            out = {k: [] for k in ("path", "detection_id", "det_index", "bbox", *carry, *_CROP_COLUMNS)}
+            out, held = {k: [] for k in columns}, 0
             for path, content, boxes in zip(pdf["path"], pdf["content"], pdf["boxes"]):
                 decoded = None
                 if any(box["bbox"] is not None for box in boxes):
@@ -132,27 +146,27 @@ def _crop_batches(keep_pixels: bool, carry: tuple[str, ...]):
                     out["crop_width"].append(x2 - x1)
                     out["crop_height"].append(y2 - y1)
                     out["crop"].append(np.ascontiguousarray(crop).tobytes() if keep_pixels else None)
-                    for c, val in color_stats(crop).items():
+                    stats = color_stats(crop) if colors else dict.fromkeys(COLOR_FIELDS)
+                    for c, val in stats.items():
                         out[c].append(val)
-            frame = {c: pd.Series(v, dtype=object) for c, v in out.items()}
-            for c in ("detection_id", "det_index", "image_width", "image_height", "crop_width", "crop_height"):
-                frame[c] = pd.array(out[c], dtype="Int32")
-            for c in COLOR_FIELDS:
-                frame[c] = pd.Series(out[c], dtype="float64")
-            yield pd.DataFrame(frame)
+                    held += crop.size if keep_pixels else 0
+                if held > CHUNK_BYTES:
+                    yield framed(out)
+                    out, held = {k: [] for k in columns}, 0
+            yield framed(out)
 
     return crop_batches
 
 
 def crop_regions(images: DataFrame, boxes: DataFrame, keep_pixels: bool = True,
-                 carry: tuple[str, ...] = ()) -> DataFrame:
+                 carry: tuple[str, ...] = (), colors: bool = True) -> DataFrame:
     """Cut every box of `boxes` (path, detection_id, det_index, bbox) out of its image and measure its colour.
 
     One row per row of `boxes` whose image is in `images` (path, content); `carry` columns of `boxes` pass
     through unchanged. The window is the box clamped to [0, width) x [0, height); an empty window or an
     undecodable image gives no crop (has_crop false, null pixels and statistics), and a row without a
     box gets null crop columns. Crop pixels are row-major BGR, 3 bytes each. The rows of one image travel
-    together as one small array, so each image is decoded once.
+    together as one small array, so each image is decoded once. Without `colors`, colours are not measured and stay null.
     """
     types = dict((f.name, f.dataType.simpleString()) for f in boxes.schema.fields)
     carry = tuple(c for c in carry if c not in ("path", "detection_id", "det_index", "bbox"))
@@ -162,4 +176,4 @@ def crop_regions(images: DataFrame, boxes: DataFrame, keep_pixels: bool = True,
         F.collect_list(F.struct("detection_id", "det_index", "bbox", *carry)).alias("boxes"))
     ship_package(images.sparkSession)
     joined = images.select("path", "content").join(per_image, "path")
-    return joined.mapInPandas(_crop_batches(keep_pixels, tuple(carry)), schema)
+    return joined.mapInPandas(_crop_batches(keep_pixels, tuple(carry), colors), schema)

@@ -243,3 +243,17 @@ def test_flatten_copy_never_deletes(spark, tmp_path):
     copy_flattened(manifest)
     assert (tmp_path / "flat" / "cats" / "a.jpg").read_bytes() in (b"one", b"two")
     assert (src / "a.jpg").read_bytes() == b"one"
+
+
+def test_texts_and_faces_of_crops(spark, sf0001):
+    crops = {(r.path, r.detection_id): r for r in jobs._crops(jobs._t(spark, sf0001)).collect()}
+    texts, faces = {}, {}
+    for r in jobs._t(spark, sf0001).ocr_tokens.filter("det_index is not null and error is null").collect():
+        texts.setdefault((r.path, r.det_index), []).append((r.token_index, r.text))
+    for r in jobs._t(spark, sf0001).face_scores.filter("face_index = 0").collect():
+        faces[r.path, r.det_index] = r.emotions
+    read = {(r.path, r.detection_id): r.ocr_text for r in jobs.ocr_crops(spark, sf0001).collect()}
+    assert read == {key: " ".join(t for _, t in sorted(texts.get((key[0], r.det_index), []))) if r.has_crop else ""
+                    for key, r in crops.items()}
+    seen = {(r.path, r.detection_id): r.emotions for r in jobs.face_emotions(spark, sf0001).collect()}
+    assert seen == {key: faces.get((key[0], r.det_index)) for key, r in crops.items() if r.has_crop}
