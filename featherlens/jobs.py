@@ -25,8 +25,11 @@ from featherlens.operators import sampling as smp
 from featherlens.operators import search as srch
 from featherlens.operators.backlog import backlog
 from featherlens.operators.posts import matched_posts
+from featherlens.operators.run_comparison import FOUND, KEPT, compared_boxes, outcomes_by_label
+from featherlens.operators.spread import meme_spread as spread_of_memes
 from featherlens.operators.terms import group_terms
 from featherlens.operators.themes import theme_clusters as cluster_themes
+from featherlens.operators.trends import trending_words as words_on_the_rise
 from featherlens.operators.virality import fit_virality, is_test_post, score_factors
 from featherlens.operators.files import duplicate_files
 from featherlens.operators.layout import flatten_manifest
@@ -148,6 +151,18 @@ def virality_factors(spark: SparkSession, base_dir: str) -> DataFrame:
     return score_factors(virality_features(spark, base_dir))
 
 
+def meme_spread(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each two groups, the memes that one posted first and the other took up, and the median days until then."""
+    t = _t(spark, base_dir)
+    return spread_of_memes(t.image_files, t.post_metadata)
+
+
+def trending_words(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The k words of every week whose share of the posts rose most against the week before."""
+    t = _t(spark, base_dir)
+    return words_on_the_rise(build_ocr_table(t.image_files, t.ocr_tokens, t.post_metadata), k)
+
+
 def virality_chances(posts: DataFrame) -> DataFrame:
     """Train a model of what goes viral on `posts`, save it, and score the posts that it has not seen."""
     fitted = fit_virality(posts, work_dir(posts.sparkSession, "virality-model") + "/model")
@@ -230,6 +245,22 @@ def detections_for_images(spark: SparkSession, base_dir: str, n: int = 6, seed:
     return kept.join(sample, "path", "left_semi").select("path", "detection_id", "label", "bbox")
 
 
+def detected_boxes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The kept boxes of scannable images, as the vision stage records them."""
+    return _scannable_kept(_t(spark, base_dir)).select("path", "detection_id", "label", "conf", "bbox")
+
+
+def compare_detector_runs(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per label, how many boxes of a detector run stay, change label, vanish or appear in another run.
+
+    The changed boxes are also written, with their image path, for inspection.
+    """
+    boxes = stored(compared_boxes(old, new), "compared-boxes")
+    (boxes.filter(~F.col("outcome").isin(KEPT, FOUND))
+     .write.mode("overwrite").parquet(work_dir(boxes.sparkSession, "changed-boxes")))
+    return outcomes_by_label(boxes)
+
+
 def approx_label_distinct(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per label: exact box count and an approximate count of distinct images (HyperLogLog++)."""
     return rp.label_distinct_images(_kept(_t(spark, base_dir)))
