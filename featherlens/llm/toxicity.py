@@ -3,13 +3,17 @@
 The kernel compares two words by the letter triples they share, in order but not necessarily side by side; every letter
 that a triple spans costs a factor. Inflected, stretched or interrupted insults (`id-i.ot`, `idiooot`) therefore stay
 close to the plain ones. A Nyström map turns the kernel values between a word and a few dozen landmarks into a vector
-on which a linear machine works. A text is as toxic as its worst word, and every distinct word is scored once per worker.
+on which a linear machine works. Every distinct word is scored once per worker.
+
+Some texts are toxic by a phrase whose words are harmless alone. So the same idea is applied to whole words: further
+landmarks are short sequences of words, which may have other words in between. They are learnt from the toxic texts that
+no single word gives away. A text is as toxic as its worst word or phrase.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from featherlens.llm.hashing import U, Words, range_hash, text_slices
+from featherlens.llm.hashing import BASE, U, Words, mix, range_hash, text_slices
 from featherlens.llm.tables import free_name, read
 from featherlens.llm.tokens import KnownHashes
 from featherlens.session import ship_package, stored
@@ -31,6 +35,10 @@ LONGEST_WORD = 24
 #: Labelled documents that the model is fitted on, at most: clean ones, toxic ones.
 SAMPLE = (3000, 1500)
 WITNESSES = 3
+#: Word sequences that are compared between the classes when phrases are learnt, and phrases learnt, at most.
+MOST_SEQUENCES, PHRASES = 100_000, 100
+#: Evidence that a phrase needs, as the logarithm of how unlikely its documents would be toxic by chance.
+EVIDENCE = 20
 THRESHOLD = 0.7
 MOST_WORDS = 2_000_000
 #: Bytes that may interrupt a word without changing what a reader sees.
@@ -104,6 +112,26 @@ def closest_windows(words: list[bytes], codes: np.ndarray, norms: np.ndarray) ->
     return near[best], [pieces[k][at - first[k]] for k, at in enumerate(best)]
 
 
+def sequences(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first word, last word, hash) of all words, pairs with up to two words in between, and three words in a row.
+
+    Other words inside a pair do not change its hash. No sequence reaches into another text.
+    """
+    one = words.hashes
+    found = [(0, mix(one))]
+    found += [(gap, mix(one[:-gap] * U(BASE) + one[gap:])) for gap in (1, 2, 3)]
+    found.append((2, mix(found[1][1][:-1] * U(BASE) + one[2:])))
+    first = [np.flatnonzero(words.text[:len(hashes)] == words.text[reach:reach + len(hashes)]) for reach, hashes in found]
+    return (np.concatenate(first), np.concatenate([at + reach for at, (reach, _) in zip(first, found, strict=True)]),
+            np.concatenate([hashes[at] for at, (_, hashes) in zip(first, found, strict=True)]))
+
+
+def places(keys: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The place of each hash in the sorted `keys`, -1 for others."""
+    at = np.minimum(np.searchsorted(keys, hashes), max(len(keys) - 1, 0))
+    return np.where(keys[at] == hashes, at, -1) if len(keys) else np.full(len(hashes), -1)
+
+
 @dataclass
 class ToxicityModel:
     """A fitted model; plain arrays of a few kilobytes, so it travels with a task."""
@@ -114,6 +142,9 @@ class ToxicityModel:
     bias: float
     slope: float
     offset: float
+    #: Hashes of the phrases, in ascending order, and how far each takes a text towards the toxic side.
+    phrases: np.ndarray = field(default_factory=lambda: np.zeros(0, U))
+    phrase_weights: np.ndarray = field(default_factory=lambda: np.zeros(0))
 
     def margins(self, words: list[bytes]) -> np.ndarray:
         """Signed distance of each word from the border between the classes."""
@@ -122,6 +153,15 @@ class ToxicityModel:
         first = np.cumsum([0, *map(len, pieces)])[:-1]
         return np.maximum.reduceat(values, first) if len(words) else values
 
+    def text_margins(self, scorer: WordScorer, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Signed distance of each text's worst word or phrase from the border between the classes."""
+        best, (*_, words) = scorer.best(data, offsets)
+        if len(self.phrases) and len(words.hashes):
+            first, _, hashes = sequences(words)
+            at = places(self.phrases, hashes)
+            np.maximum.at(best, words.text[first[at >= 0]], self.bias + self.phrase_weights[at[at >= 0]])
+        return best
+
     def probability(self, margins: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-(self.slope * margins + self.offset)))
 
@@ -134,7 +174,7 @@ class WordScorer:
         self.known, self.values = KnownHashes(), np.zeros(0)
 
     def best(self, data: np.ndarray, offsets: np.ndarray):
-        """Per text the highest value, and (text index, value, start, end) of all words in lower case `lower`."""
+        """Per text the highest value, and (text index, value, start, end) of all words as a reader sees them."""
         words = Words(data, offsets)
         starts, ends, text = spoken_words(words, data)
         hashes = range_hash(words.running, starts, ends) | U(1)
@@ -154,7 +194,7 @@ class WordScorer:
         values = self.values[codes]
         out = np.full(len(offsets) - 1, self.empty)
         np.maximum.at(out, text, values)
-        return out, (text, values, starts, ends, words.lower)
+        return out, (text, values, starts, ends, words)
 
 
 def letter_runs(sample: DataFrame) -> DataFrame:
@@ -196,11 +236,88 @@ def choose_landmarks(sample: DataFrame) -> list[bytes]:
     return chosen
 
 
+def sequence_contexts(texts: DataFrame) -> DataFrame:
+    """sequence, contexts: between how many different neighbouring words a word sequence stands, if there are five or more.
+
+    Copies of one text count once this way.
+    """
+
+    def listed(batches):
+        for _, data, offsets in text_slices(batches):
+            words = Words(data, offsets)
+            if len(words.hashes):
+                first, last, hashes = sequences(words)
+                around = np.concatenate([np.zeros(1, U), words.hashes, np.zeros(1, U)])
+                found = np.unique(np.column_stack([hashes, mix(around[first] * U(BASE) + around[last + 2])]), axis=0).view(np.int64)
+                yield pa.record_batch({"sequence": pa.array(found[:, 0]), "context": pa.array(found[:, 1])})
+
+    return (texts.mapInArrow(listed, "sequence long, context long").distinct()
+            .groupBy("sequence").agg(F.count("*").alias("contexts")).filter("contexts >= 5"))
+
+
+def sequence_documents(texts: DataFrame, keys: np.ndarray) -> np.ndarray:
+    """In how many texts each of the word sequences `keys` (sorted hashes) occurs."""
+
+    def counted(batches):
+        total = np.zeros(len(keys), np.int64)
+        for _, data, offsets in text_slices(batches):
+            words = Words(data, offsets)
+            if len(words.hashes):
+                first, _, hashes = sequences(words)
+                at = places(keys, hashes)
+                own = np.unique(words.text[first[at >= 0]] * len(keys) + at[at >= 0])
+                total += np.bincount(own % len(keys), minlength=len(keys))
+        some = np.flatnonzero(total)
+        yield pa.record_batch({"place": pa.array(some), "texts": pa.array(total[some])})
+
+    found = texts.mapInArrow(counted, "place long, texts long").groupBy("place").agg(F.sum("texts").alias("texts")).toPandas()
+    out = np.zeros(len(keys), np.int64)
+    out[found["place"].to_numpy(np.int64)] = found["texts"]
+    return out
+
+
+def with_phrases(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
+    """The model with phrases learnt from the toxic texts of `sample` that it takes for clean."""
+
+    def margins(sample: DataFrame, model: ToxicityModel) -> DataFrame:
+        def measured(batches):
+            scorer = WordScorer(model.margins, model.bias)
+            for rows, data, offsets in text_slices(batches):
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(model.text_margins(scorer, data, offsets))],
+                                                 [*rows.schema.names, "margin"])
+
+        return sample.mapInArrow(measured, StructType([*sample.schema.fields, StructField("margin", DoubleType())]))
+
+    scored = stored(margins(sample, model), "measured-sample")
+    missed = scored.filter((F.col("toxic") == 1) & (F.col("margin") < 0)).select("text")
+    heads = sequence_contexts(missed).orderBy(F.desc("contexts"), "sequence").limit(MOST_SEQUENCES).toPandas()
+    if heads.empty:
+        return model
+    order = np.argsort(heads["sequence"].to_numpy(np.int64).view(U))
+    keys, toxic = heads["sequence"].to_numpy(np.int64).view(U)[order], heads["contexts"].to_numpy(float)[order]
+    clean_texts = sample.filter("toxic = 0").select("text")
+    clean = sequence_documents(clean_texts, keys)
+    n_missed, n_clean = missed.count(), clean_texts.count()
+    toxic = np.minimum(toxic, sequence_documents(missed, keys))
+    share, own = n_missed / (n_missed + n_clean), toxic / (toxic + clean)
+    evidence = toxic * np.log(own / share) + clean * np.log(np.maximum(1 - own, 1e-9) / max(1 - share, 1e-9))
+    good = np.flatnonzero((evidence > EVIDENCE) & (toxic > 8 * clean))
+    if not len(good):
+        return model
+    good = np.sort(good[np.lexsort((good, -evidence[good]))][:PHRASES])
+    # Least squared hinge loss of a landmark that no other one resembles, with both classes of equal weight.
+    t, c = toxic[good] * n_clean / n_missed, clean[good]
+    model = replace(model, phrases=keys[good], phrase_weights=(t * (1 - model.bias) - c * (1 + model.bias)) / (t + c + 1))
+    found = margins(sample, model).select("toxic", "margin").toPandas()  # one row for each document of the sample
+    slope, offset = calibration(found["margin"].to_numpy(), found["toxic"].to_numpy())
+    return replace(model, slope=slope, offset=offset)
+
+
 def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     """Fit on doc_id, text, toxic (0 or 1): at most 3,000 clean and 1,500 toxic documents, taken by a hash of doc_id.
 
     A document is a bag of words and its label holds for its worst word only. The words closest to the landmarks stand
-    for it when the machine is fitted; its margins are then turned into probabilities. Rows with another label or none
+    for it when the machine is fitted; its margins are then turned into probabilities. Phrases are learnt last. Rows with another label or none
     are ignored. Without documents of both classes every text gets the share of toxic ones.
     """
     ship_package(labelled.sparkSession)
@@ -213,18 +330,18 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     if not landmarks:
         share = sample.agg(F.avg("toxic")).first()[0] or 0.0
         chance = float(np.log(max(share, 1e-3) / max(1 - share, 1e-3)))
-        return ToxicityModel(np.full((1, 3), 3, np.uint8), np.ones(1, np.float32), np.zeros(1, np.float32), 0.0, 0.0, chance)
+        return with_phrases(ToxicityModel(np.full((1, 3), 3, np.uint8), np.ones(1, np.float32), np.zeros(1, np.float32), -1.0, 0.0, chance), sample)
     codes, norms = _landmark_codes(landmarks)
 
     def witnesses(batches):
         scorer = WordScorer(lambda words: closest_windows(words, codes, norms)[0], 0.0)
         for rows, data, offsets in text_slices(batches):
-            _, (text, values, starts, ends, lower) = scorer.best(data, offsets)
+            _, (text, values, starts, ends, words) = scorer.best(data, offsets)
             order = np.lexsort((-values, text))
             edges = np.searchsorted(text, np.arange(len(offsets)))
             for k, label in enumerate(rows.column(rows.schema.get_field_index("toxic")).to_pylist()):
                 top = order[edges[k]:edges[k + 1]][:WITNESSES]
-                found = [lower[starts[i]:ends[i]].tobytes().translate(None, MARKS) for i in top]
+                found = [words.lower[starts[i]:ends[i]].tobytes().translate(None, MARKS) for i in top]
                 pieces = closest_windows(found, codes, norms)[1] if found else []
                 yield pa.record_batch({"toxic": pa.array([label], pa.int32()),
                                        "words": pa.array([pieces], pa.list_(pa.binary()))})
@@ -233,7 +350,7 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     bags = [(int(label), [bytes(w) for w in words]) for label, words in zip(bags["toxic"], bags["words"], strict=True)]
     alike = Counter(w for label, words in bags if not label for w in words if 3 <= len(w) <= LONGEST_LANDMARK)
     landmarks += [w for w, _ in sorted(alike.items(), key=lambda x: (-x[1], x[0])) if w not in landmarks][:CLEAN_LANDMARKS]
-    return _fit(bags, *_landmark_codes(landmarks))
+    return with_phrases(_fit(bags, *_landmark_codes(landmarks)), sample)
 
 
 def _landmark_codes(landmarks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -242,6 +359,19 @@ def _landmark_codes(landmarks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return codes, np.sqrt(np.diag(subsequence_kernel(letters(landmarks, LONGEST_LANDMARK, 1), codes[None])))
 
 
+def calibration(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+    """Slope and offset that turn margins into probabilities, by logistic regression of the label."""
+    toxic = toxic.astype(bool)
+    goal = np.where(toxic, (toxic.sum() + 1) / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
+    line = np.array([1.0, 0.0])
+    z = np.column_stack([margins, np.ones(len(margins))])
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-z @ line))
+        curve = z.T @ (z * (p * (1 - p))[:, None]) + 1e-3 * np.eye(2)
+        line = line + np.linalg.solve(curve, z.T @ (goal - p) - 1e-3 * line)
+    return float(line[0]), float(line[1])
+
+
 def _fit(bags: list[tuple[int, list[bytes]]], codes: np.ndarray, norms: np.ndarray) -> ToxicityModel:
     among = subsequence_kernel(np.where(codes == 3, 1, codes), codes[None]) / norms / norms[:, None]
     values, vectors = np.linalg.eigh(among.astype(float))
@@ -264,15 +394,8 @@ def _fit(bags: list[tuple[int, list[bytes]]], codes: np.ndarray, norms: np.ndarr
         np.maximum.at(best, owner, margin)
         stands = (y < 0) | (margin == best[owner])
     best = np.where(np.isfinite(best), best, w[-1])
-    n = (label > 0).sum(), (label < 0).sum()
-    goal = np.where(label > 0, (n[0] + 1) / (n[0] + 2), 1 / (n[1] + 2))
-    line = np.array([1.0, 0.0])
-    z = np.column_stack([best, np.ones(len(best))])
-    for _ in range(50):  # logistic regression of the label on the margin
-        p = 1 / (1 + np.exp(-z @ line))
-        curve = z.T @ (z * (p * (1 - p))[:, None]) + 1e-3 * np.eye(2)
-        line = line + np.linalg.solve(curve, z.T @ (goal - p) - 1e-3 * line)
-    return ToxicityModel(codes, norms, (nystroem @ w[:-1]).astype(np.float32), float(w[-1]), float(line[0]), float(line[1]))
+    slope, offset = calibration(best, label > 0)
+    return ToxicityModel(codes, norms, (nystroem @ w[:-1]).astype(np.float32), float(w[-1]), slope, offset)
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, score: str = "score") -> DataFrame:
@@ -286,7 +409,7 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel, score: str = "score")
     def scored(batches):
         scorer = WordScorer(model.margins, model.bias)
         for rows, data, offsets in text_slices(batches, measured):
-            best, _ = scorer.best(data, offsets)
+            best = model.text_margins(scorer, data, offsets)
             kept = rows.drop_columns([measured])
             yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(model.probability(best))],
                                              [*kept.schema.names, score])

@@ -42,3 +42,27 @@ def test_odd_rows(odd_docs, no_docs, labelled, model):
     assert drop_toxic(odd_docs, model).columns == odd_docs.columns and toxicity_scores(no_docs, model).count() == 0
     for some in (labelled.limit(0), labelled.filter("toxic = 0"), labelled.withColumn("toxic", F.lit(None).cast("int"))):
         assert toxicity_scores(odd_docs, fit_toxicity(some)).filter("score between 0 and 1").count() == odd_docs.count()
+
+
+def test_phrases_of_harmless_words(spark):
+    """Made-up texts, toxic by a phrase whose words all stand in clean texts too, or by an insult of three letters."""
+    random.seed(5)
+    words = ["".join(random.choices(["ba", "ne", "ti", "lo", "ru", "ka"], k=random.randint(1, 4))) for _ in range(300)]
+    rows = []
+    for i in range(900):
+        text = random.choices(words, k=40)
+        for word in random.sample(["melt", "like", "cheese"], 2):
+            text[random.randrange(20)] = word
+        at = random.randrange(20, 36)
+        if i % 6 == 0:
+            text[at:at + 2] = ["melt", "cheese"]
+        elif i % 6 == 1:
+            text[at:at + 3] = ["melt", random.choice(words), "cheese"]
+        elif i % 6 == 2:
+            text[at] = "zix"
+        rows.append((i, " ".join(text), int(i % 6 < 3)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(table.filter("doc_id < 600"))
+    got = toxicity_scores(table.filter("doc_id >= 600"), model).collect()
+    assert sum(r.score >= 0.7 for r in got if r.toxic) >= 0.9 * sum(r.toxic for r in got)
+    assert sum(r.score >= 0.7 for r in got if not r.toxic) <= 0.03 * len(got)
