@@ -32,6 +32,7 @@ from featherlens.operators.themes import theme_clusters as cluster_themes
 from featherlens.operators.trends import trending_words as words_on_the_rise
 from featherlens.operators.virality import fit_virality, is_test_post, score_factors
 from featherlens.operators.files import duplicate_files
+from featherlens.operators.inference import Factory
 from featherlens.operators.layout import flatten_manifest
 from featherlens.operators.merge import distinct_records, merge_into_table
 from featherlens.operators.pixels import COLOR_FIELDS, crop_regions
@@ -41,6 +42,7 @@ from featherlens.plans import extraction as ex
 from featherlens.plans.analysis import export_annotation_sample as export_sample
 from featherlens.plans.ocr_metadata import OCR_TABLE_COLUMNS, report_counts
 from featherlens.plans.ocr_metadata import ocr_with_metadata as build_ocr_table
+from featherlens.plans.search_vectors import image_text_vectors
 from featherlens.plans.two_stage import CROP_TABLE_SCHEMA, StagePaths
 from featherlens.plans.two_stage import two_stage_run as run_two_stage
 from featherlens.session import stored, work_dir
@@ -628,6 +630,13 @@ def ocr_with_metadata(spark: SparkSession, base_dir: str, metadata_csv: str | No
     return result
 
 
+def image_text_embeddings(images: DataFrame, pixels: DataFrame, tokens: DataFrame, image_encoder: Factory,
+                          text_encoder: Factory, text_size: int) -> DataFrame:
+    """Image and text vectors of every scanned image from the user's own models, stored by group."""
+    return _stored_by_group(image_text_vectors(images, pixels, tokens, image_encoder, text_encoder, text_size),
+                            "search-vectors")
+
+
 def ocr_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows, distinct images, empty texts and metadata misses of the OCR-with-metadata table."""
     t = _t(spark, base_dir)
