@@ -3,7 +3,7 @@ import re
 from collections import Counter
 
 from featherlens.llm.components import connected_components
-from featherlens.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from featherlens.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes, unit_counts
 
 
 def weights(text):
@@ -102,3 +102,12 @@ def test_near_copies_without_spaces(spark):
     docs = spark.createDataFrame([(1, "".join(text)), (2, "".join(copy)), (3, "".join(reversed(text)))],
                                  "doc_id long, text string")
     assert {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()} == {1: 1, 2: 1, 3: 3}
+
+
+def test_units_are_counted_in_all_texts(spark):
+    """Made-up texts, 20,000 of them with one run of words in common."""
+    docs = spark.range(20_000).selectExpr("concat('one two three four five ', id) AS text",
+                                          "unhex(md5(string(id))) AS key")
+    counts = unit_counts(docs)
+    assert counts.max() >= 20_000
+    assert counts.sum() == 40_000
