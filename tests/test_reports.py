@@ -163,6 +163,18 @@ def test_near_duplicates_recall_and_precision(spark):
     assert len(set(returned) & true_pairs) >= 0.9 * len(true_pairs)
 
 
+def test_unlike_vectors_are_not_compared(spark, monkeypatch):
+    tables = {}
+    keep = srch.stored
+    monkeypatch.setattr(srch, "stored", lambda df, name: tables.setdefault(name, keep(df, name)))
+    vecs = np.random.default_rng(3).standard_normal((2000, 384))
+    vecs[1] = vecs[0] * 2 + 0.01
+    df = spark.createDataFrame([(f"{i}.jpg", 0, [float(x) for x in v]) for i, v in enumerate(vecs)],
+                               "path string, detection_id int, embedding array<float>")
+    assert [(r.path_a, r.path_b) for r in srch.near_duplicate_vectors(df).collect()] == [("0.jpg", "1.jpg")]
+    assert tables["vector-pairs"].count() < 10
+
+
 def test_pca_matches_numpy(spark, sf001):
     base = _base(sf001, "sf0.01")
     got = {(r["path"], r["detection_id"]): np.array(r["projection"]) for r in jobs.pca_embeddings(spark, base).collect()}
