@@ -221,3 +221,18 @@ def test_nearest_records_across_tiles(spark):
     assert len(got_rows) == len(exp_rows)
     for g, e in zip(got_rows, exp_rows):
         assert g[:3] == e[:3] and abs(g[3] - e[3]) < 1e-9
+
+
+def test_vectors_are_read_to_meet_others_not_copied(spark):
+    vecs = np.random.default_rng(4).standard_normal((130, 6))
+    vecs[:90] = vecs[0]                    # more copies than are scored one by one
+    df = spark.createDataFrame([(f"{i:03}.jpg", 0, [float(x) for x in v]) for i, v in enumerate(vecs)],
+                               "path string, detection_id int, embedding array<float>")
+    found = srch.nearest_records(df, k=2, dim=6, tile_rows=50)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "CoGroup" not in plan
+    got = {(r.path, r.rank): r.nb_path for r in found.collect()}
+    assert len(got) == 260
+    for i in range(90):
+        first, second = [f"{j:03}.jpg" for j in range(3) if j != i][:2]
+        assert (got[f"{i:03}.jpg", 1], got[f"{i:03}.jpg", 2]) == (first, second)
