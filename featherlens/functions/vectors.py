@@ -27,6 +27,11 @@ def l2_norm(a) -> Column:
     return F.sqrt(F.aggregate(sq, F.lit(0.0).cast("double"), lambda acc, x: acc + x))
 
 
+def unit_vector(a) -> Column:
+    """The vector scaled to length one, in double; its length is computed once, not for each of its values."""
+    return F.transform(F.array(l2_norm(a)), lambda norm: F.transform(_col(a), lambda x: x / norm))[0]
+
+
 def cosine_to_query(v, q, q_norm=None) -> Column:
     """(v/|v|) . (q/(|q| + 1e-12)); a zero-norm v counts as norm 1."""
     v = _col(v)

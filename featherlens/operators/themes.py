@@ -10,7 +10,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featherlens.functions.vectors import l2_norm
+from featherlens.functions.vectors import unit_vector
 from featherlens.operators.search import KEY, unique_records
 from featherlens.session import stored
 
@@ -49,8 +49,7 @@ def theme_clusters(records: DataFrame, k: int = 20, dim: int = 384, seed: int =
     fewer different vectors, each is a cluster of its own.
     """
     units = unique_records(records, dim)
-    vectors = stored(units.select(*KEY, F.transform("embedding", lambda x: x / l2_norm("embedding")).alias("unit")),
-                     "unit-vectors")
+    vectors = stored(units.select(*KEY, unit_vector("embedding").alias("unit")), "unit-vectors")
     different = vectors.select("unit").distinct().limit(k + 1).collect()
     if not different:
         return vectors.select(*KEY, F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))

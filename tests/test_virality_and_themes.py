@@ -2,12 +2,14 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from featherlens.functions.vectors import l2_norm, unit_vector
 from featherlens.operators.merge import merge_into_table
 from featherlens.operators.themes import theme_clusters
 from featherlens.operators.virality import FACTORS, fit_virality, is_test_post, score_factors, score_posts
@@ -99,6 +101,14 @@ def test_few_vectors_are_themes_of_their_own(spark):
     assert theme_clusters(records_of(spark, [[0, 0]]), k=3, dim=2).count() == 0
 
 
+def test_long_vectors_are_scaled_in_linear_time(spark):
+    long = spark.range(1, 9).select(F.transform(F.sequence(F.lit(1), F.lit(40_000)), lambda x: F.col("id") * x).alias("v"))
+    start = time.monotonic()
+    lengths = [r[0] for r in long.select(l2_norm(unit_vector("v"))).collect()]
+    assert np.allclose(lengths, 1) and len(lengths) == 8
+    assert time.monotonic() - start < 10
+
+
 def test_merge_leaves_the_files_of_other_groups_alone(spark, tmp_path):
     table = str(tmp_path / "table")
     schema = "path string, detection_id int, subreddit string"
