@@ -7,11 +7,12 @@ import zlib
 from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from featherlens import jobs
-from featherlens.operators.pixels import color_stats, decode_images
+from featherlens.operators.pixels import _crop_batches, color_stats, decode_images
 from featherlens.operators.png import decode_png, encode_png
 
 
@@ -194,3 +195,12 @@ def test_every_kind_of_png_matches_jvm_image_source(spark, tmp_path):
         theirs = np.frombuffer(bytes(r.data), dtype=np.uint8).reshape(r.height, r.width, r.nChannels)
         ours = np.frombuffer(data, dtype=np.uint8).reshape(height, width, 3)
         assert np.array_equal(ours, np.broadcast_to(theirs[:, :, :3], ours.shape)), r.origin
+
+
+def test_records_are_handed_on_in_bounded_batches():
+    """A task with many images does not gather the records of all of them, also when it keeps no pixels."""
+    content = encode_png(np.zeros((4, 4, 3), dtype=np.uint8))
+    boxes = [dict(detection_id=k, det_index=k, bbox=[0, 0, 2, 2]) for k in range(4)]
+    images = pd.DataFrame([(f"{k}.png", content, boxes) for k in range(2000)], columns=["path", "content", "boxes"])
+    sizes = [len(frame) for frame in _crop_batches(False, (), False)([images])]
+    assert sum(sizes) == 8000 and max(sizes) <= 2200
